@@ -321,3 +321,21 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     _, fact = _model(spark, folder)
     return customers.customer_segments_kmeans(fact)
+
+
+# The warehouse load.
+
+def warehouse_root(spark: SparkSession) -> str:
+    """A new warehouse location under the session's shared checkpoint folder."""
+    from tillhouse.session import scratch_path
+
+    return scratch_path(spark, "warehouse")
+
+
+def build_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the whole load into ``root`` (a new location by default); returns the validation counts."""
+    from tillhouse.plans import warehouse as wh
+
+    return wh.build_warehouse(
+        spark, extract.read_listing(spark, folder), extract.read_raw(spark, folder), root or warehouse_root(spark)
+    )
