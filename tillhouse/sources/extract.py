@@ -37,21 +37,41 @@ def read_raw_spread(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_raw(spark, folder))
 
 
+# Inputs at most this large (scan splits times the split size) are spread over
+# all task slots and cached; larger inputs already scan in enough splits.
+SPREAD_LIMIT_BYTES = 2 * 1024**3
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the scan yields fewer partitions.
+    """Spread a small extract over all task slots before it is cleaned.
 
-    Cleaning is per row and costly (dozens of string operations per line), so
+    Cleaning is per line and costly (dozens of string operations per line), so
     a small extract stored in few row groups would otherwise be cleaned by one
-    or two tasks.  Large extracts already scan in many splits and are left
-    as they are, with no shuffle.  The round-robin repartition assigns rows to
-    partitions deterministically, so re-run tasks see the same rows.
+    or two scan tasks: the optimizer pushes the staging filters down into the
+    scan, past any repartition.  An input with fewer splits than task slots,
+    and a proven small size (splits times the split size limit), is therefore
+    repartitioned round-robin and cached; the cached relation is a leaf the
+    optimizer cannot push filters through, and queries over the same input
+    share it.  Large extracts already scan in many splits and are returned
+    unchanged, with no shuffle and nothing cached.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    parts = df.rdd.getNumPartitions()
+    split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728"))
+    if parts < slots and parts * split_bytes <= SPREAD_LIMIT_BYTES:
+        return df.repartition(slots).cache()
     return df
 
 
+def _bytes(text: str) -> int:
+    units = {"k": 1024, "m": 1024**2, "g": 1024**3, "t": 1024**4}
+    t = text.strip().lower().rstrip("b")
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
+
+
 def rows_of_files(raw: DataFrame, files: DataFrame, n_files: int | None = None) -> DataFrame:
     """Keep the rows whose SourceFile is one of ``files.file_name``.
 
