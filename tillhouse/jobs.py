@@ -28,7 +28,14 @@ class Load:
 
     @property
     def staged(self) -> DataFrame:
-        return staging.stage_sales(self.rows)
+        """Typed staging of the lines.
+
+        When the lines were small enough to be spread and cached, staging is
+        cached too, so jobs that read it several times (the warehouse checks,
+        the wide table) clean each line once; large inputs are never cached.
+        """
+        staged = staging.stage_sales(self.rows)
+        return staged.cache() if self.rows.is_cached else staged
 
 
 def open_load(spark: SparkSession, folder: str, check_columns: bool = True) -> Load:
