@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.url_rules import WEB_RULES, judge_urls, rules_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +17,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences, with a checksum of its ids."""
     pieces = pack_documents(_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule that fits each page's url best, and its verdict; pages that no rule fits are allowed."""
+    return judge_urls(_table(spark, folder, "pages"), rules_table(spark, WEB_RULES))
