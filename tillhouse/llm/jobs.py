@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.url_rules import WEB_RULES, judge_urls, rules_table
+from tillhouse.llm.warc import read_archives, write_archives
+from tillhouse.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +24,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The rule that fits each page's url best, and its verdict; pages that no rule fits are allowed."""
     return judge_urls(_table(spark, folder, "pages"), rules_table(spark, WEB_RULES))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives every page as a WARC record and returns the catalogue read back from the archives."""
+    path = scratch_path(spark, "archives")
+    write_archives(_table(spark, folder, "pages"), path)
+
+    def page(record_id: str) -> Column:
+        return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    return read_archives(spark, path, payloads=False).select(
+        page("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
