@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.nearest import top_k, usable
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.url_rules import WEB_RULES, judge_urls, rules_table
 from tillhouse.llm.warc import read_archives, write_archives
@@ -41,3 +42,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every 50th embedding among all others, by inner product of 8-bit components."""
+    embeddings = _table(spark, folder, "embeddings").where(usable(F.col("embedding")))
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    return top_k(embeddings.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0, k=5)
