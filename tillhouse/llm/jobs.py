@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.near_copies import near_copies
 from tillhouse.llm.nearest import top_k, usable
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.url_rules import WEB_RULES, judge_urls, rules_table
@@ -49,3 +50,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     embeddings = _table(spark, folder, "embeddings").where(usable(F.col("embedding")))
     scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
     return top_k(embeddings.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each document belongs to: at least 90 % of three-word shingles in common."""
+    return near_copies(_table(spark, folder, "documents"), words=3, percent=90)
