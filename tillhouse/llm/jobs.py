@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.near_copies import near_copies
 from tillhouse.llm.nearest import top_k, usable
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.llm.url_rules import WEB_RULES, judge_urls, rules_table
 from tillhouse.llm.warc import read_archives, write_archives
 from tillhouse.session import scratch_path
@@ -55,3 +56,20 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies each document belongs to: at least 90 % of three-word shingles in common."""
     return near_copies(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic; labels of fold 0 of 5 are held out."""
+    docs = _table(spark, folder, "documents")
+    model = fit_toxicity(docs, _table(spark, folder, "labels").where(_fold(5) != 0))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
