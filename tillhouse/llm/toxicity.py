@@ -25,6 +25,10 @@ from tillhouse.llm.words import word_values
 FIT_ROWS = 20_000
 LEAST_DOCUMENTS = 3
 PRIOR = 500.0
+#: Standard errors that a score is lowered by.
+CAUTION = 1.96
+#: Log-odds from which on a word is evidence.
+LEAST_SCORE = 2.7
 COST = -0.5
 PREFIXES = (4, 5, 6)
 TEXTS_AT_ONCE = 2000
@@ -151,8 +155,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
     a, b = found.toxic + prior, found.clean + prior
     mass = prior / ((found.clean + found.toxic) / (clean + toxic))
     odds = np.log(a / (toxic + mass - a)) - np.log(b / (clean + mass - b))
-    low = odds - 1.96 * np.sqrt(1 / a + 1 / b)
-    model = ToxicityModel({f: float(s) for f, s in low[low > 1].items()})
+    low = odds - CAUTION * np.sqrt(1 / a + 1 / b)
+    model = ToxicityModel({f: float(s) for f, s in low[low > LEAST_SCORE].items()})
     scored = score_toxicity(labelled.select("doc_id", "text"), model).join(F.broadcast(sample), "doc_id").select("evidence", "toxic").toPandas()
     model.slope, model.shift = _logistic(scored.evidence.to_numpy(), (scored.toxic > 0).to_numpy(float))
     return model
