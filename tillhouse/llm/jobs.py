@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.language import fit_language, label_languages
 from tillhouse.llm.near_copies import near_copies
 from tillhouse.llm.nearest import top_k, usable
 from tillhouse.llm.packing import pack_documents
@@ -73,3 +74,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of each document; the languages of fold 2 of 4 are held out."""
+    docs = _table(spark, folder, "documents")
+    model = fit_language(docs.where(_fold(4) != 2))
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    return label_languages(docs, model).select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")

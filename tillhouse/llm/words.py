@@ -9,13 +9,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def word_values(texts: list[str | None], value: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
-    """``value`` of every white-space separated lower-case word of all texts in a row, and where each text begins.
+def coded_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """White-space separated lower-case words of all texts in a row: the distinct ones, a code for each, text bounds.
 
-    Empty strings that splitting leaves at the ends of a text count as words and get ``value("")``.
+    Empty strings that splitting leaves at the ends of a text count as words.
     """
     split = pc.utf8_split_whitespace(pa.array([(t or "").lower() for t in texts], pa.large_string()))
     coded = split.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    values = np.array([value(w) for w in distinct]) if len(distinct) else np.zeros(0)
-    return values[coded.indices.to_numpy()] if len(values) else values, split.offsets.to_numpy()
+    return coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy(), split.offsets.to_numpy()
+
+
+def word_values(texts: list[str | None], value: Callable[[str], float]) -> tuple[np.ndarray, np.ndarray]:
+    """``value`` of every word of all texts in a row, and where each text begins."""
+    distinct, codes, cuts = coded_words(texts)
+    values = np.array([value(w) for w in distinct]) if len(distinct) else np.zeros(1)
+    return values[codes], cuts
