@@ -9,6 +9,7 @@ from tillhouse.llm.language import fit_language, label_languages
 from tillhouse.llm.near_copies import near_copies
 from tillhouse.llm.nearest import top_k, usable
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.pieces import decode_texts, encode_texts
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.llm.url_rules import WEB_RULES, judge_urls, rules_table
 from tillhouse.llm.warc import read_archives, write_archives
@@ -82,3 +83,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_language(docs.where(_fold(4) != 2))
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     return label_languages(docs, model).select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again: size and digests of each part's ids and text."""
+    return decode_texts(encode_texts(_table(spark, folder, "documents"))).select(
+        "doc_id",
+        "start",
+        F.char_length("text").cast("long").alias("n_chars"),
+        F.size("ids").cast("long").alias("n_ids"),
+        F.xxhash64("ids").alias("ids_hash"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
