@@ -30,7 +30,8 @@ COUNT_BITS = 21
 COUNT_BLOCKS = 32
 #: Rows are thinned out before shuffles by a filter of this many bits.
 FILTER_BITS = 24
-RANGES = 32
+#: Shingles are also counted by the range their hash falls in, up to 127 for each range.
+RANGES_BITS = 8
 TEXTS_AT_ONCE = 500
 
 
@@ -101,7 +102,7 @@ def _sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, out = shared.value, []
         names = ["doc_id", "n", "digest", "prefix", "ranges"]
-        types = [None, pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+        types = [None, pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int8())]
 
         def written() -> pa.RecordBatch:
             arrays = [pa.array(c, t) for c, t in zip(zip(*out), types)]
@@ -112,14 +113,14 @@ def _sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
             n = len(own)
             length = n - -(-percent * n // 100) + 1 if n else 0
             order = np.argsort(rarity[own >> np.uint64(64 - COUNT_BITS)], kind="stable")[:length]
-            ranges = np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=RANGES)
+            ranges = np.minimum(np.bincount((own >> np.uint64(64 - RANGES_BITS)).astype(np.int64), minlength=1 << RANGES_BITS), 127).astype(np.int8)
             out.append((key, n, hashlib.md5(own.tobytes()).digest(), own[order].view(np.int64), ranges))
-            if len(out) >= 2000:
+            if len(out) >= 500:
                 yield written()
         if out:
             yield written()
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n long, digest binary, prefix array<bigint>, ranges array<int>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n long, digest binary, prefix array<bigint>, ranges array<tinyint>")
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
@@ -128,20 +129,25 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int, other: Column) -> DataFrame:
-    """Pairs (a, b) of classes that share a prefix shingle and pass all filters, each once."""
+    """Pairs (a, b) of classes that share a prefix shingle and pass the length and the positional filter, each once."""
     l, r = left.alias("l"), right.alias("r")
-    needed = _needed(F.col("l.n"), F.col("r.n"), percent)
-    apart = F.aggregate(F.zip_with("l.ranges", "r.ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     return (
         l.join(r, (F.col("l.token") == F.col("r.token")) & other
                & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
-               & (F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place")) >= needed)
-               & (apart <= F.col("l.n") + F.col("r.n") - 2 * needed))
+               & (F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place")) >= _needed(F.col("l.n"), F.col("r.n"), percent)))
         .select(F.least("l.class", "r.class").alias("a"), F.greatest("l.class", "r.class").alias("b"))
         .distinct()
     )
 
 
+def _close(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The suffix filter: pairs whose counts by hash range don't differ by more than linked sets can."""
+    sides = [classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("ranges").alias(f"ranges_{c}")) for c in "ab"]
+    apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
+    most = F.col("n_a") + F.col("n_b") - 2 * _needed(F.col("n_a"), F.col("n_b"), percent)
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(apart <= most).select("a", "b")
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -190,16 +196,16 @@ def _shared_tokens(classes: DataFrame) -> DataFrame:
             row = np.repeat(np.arange(batch.num_rows), sizes)
             place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             keep = _passes(shared.value, tokens)
-            own = batch.select(["class", "n", "ranges"]).take(pa.array(row[keep]))
+            own = batch.select(["class", "n"]).take(pa.array(row[keep]))
             columns = [pa.array(tokens[keep]), pa.array(place[keep]), *own.columns]
-            yield pa.RecordBatch.from_arrays(columns, ["token", "place", "class", "n", "ranges"])
+            yield pa.RecordBatch.from_arrays(columns, ["token", "place", "class", "n"])
 
-    return classes.select("class", "n", "ranges", "prefix").mapInArrow(thin, "token long, place long, class long, n long, ranges array<int>")
+    return classes.select("class", "n", "prefix").mapInArrow(thin, "token long, place long, class long, n long")
 
 
 def _links_to_centres(docs: DataFrame, classes: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
     """Links of each class to the most central class of every prefix shingle it shares."""
-    centres = index.groupBy("token").agg(F.count("*").alias("classes"), F.min(F.struct("place", "class", "n", "ranges")).alias("centre"))
+    centres = index.groupBy("token").agg(F.count("*").alias("classes"), F.min(F.struct("place", "class", "n")).alias("centre"))
     path = scratch_path(index.sparkSession, "centres")
     centres.where("classes > 1").select("token", "centre.*").write.parquet(path)
     centres = index.sparkSession.read.parquet(path)
@@ -222,7 +228,7 @@ def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int,
     """The pairs whose whole sets overlap enough."""
     spark = docs.sparkSession
     path = scratch_path(spark, "pairs")
-    pairs.write.parquet(path)
+    _close(pairs, classes, percent).write.parquet(path)
     pairs = spark.read.parquet(path)
     nodes = pairs.select("a").union(pairs.select("b")).distinct().select(F.col("a").alias("class"))
     wanted = classes.select("class", "doc_id", "digest").join(nodes, "class").select("class", "digest", F.xxhash64("doc_id").alias("key"))
@@ -238,7 +244,7 @@ def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int,
 
     fetched = docs.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(fetch, "digest binary, shingles array<bigint>")
     path = scratch_path(spark, "shingles")
-    fetched.join(wanted.select("class", "digest"), "digest").dropDuplicates(["class"]).select("class", "shingles").write.parquet(path)
+    fetched.dropDuplicates(["digest"]).join(wanted.select("class", "digest"), "digest").select("class", "shingles").write.parquet(path)
     sets = spark.read.parquet(path)
     both = pairs.join(sets.toDF("b", "shingles_b"), "b").join(sets.toDF("a", "shingles_a"), "a")
     overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
