@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse import jobs
+from tillhouse import jobs, schema
 from tillhouse.duckdb_sql import oracle_queries
 from tillhouse.plans import customers, dimensions, forecast, kpis, staging
 from tillhouse.sources import landing
@@ -185,3 +185,14 @@ def test_approximations_within_bounds(spark, small):
     for r in jobs.approx_distinct_customers(spark, small).collect():
         n = exact[(r.StoreID, r.Year)]
         assert abs(r.customers_estimate - n) <= max(1, 0.1 * n)
+
+
+def test_quantities_beyond_an_int_are_rejected(spark):
+    # Made up for the test: ten-digit quantities, one of which still fits.
+    quantities = ["2147483647", "2147483648", "9999999999"]
+    rows = [tuple({"Quantity": q, "OrderDate": "01-02-2020"}.get(c, "1") for c in schema.EXTRACT_COLUMNS) for q in quantities]
+    raw = spark.createDataFrame(rows, schema.raw_schema())
+    assert [r.Quantity for r in staging.stage_sales(raw).collect()] == [2147483647]
+    assert staging.sales_rejects(raw).count() == 2
+    profile = {r.column_name: r for r in staging.column_quality_profile(raw).collect()}
+    assert (profile["Quantity"].out_of_range, profile["Quantity"].unparseable) == (2, 2)

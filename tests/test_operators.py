@@ -75,3 +75,17 @@ def test_key_checks(spark):
     child = spark.createDataFrame([("A",), ("C",), ("C",), (None,)], "fk string")
     orphans = [(r.value, r.rows) for r in orphan_references(child, "fk", parent, "k", "c").collect()]
     assert orphans == [("C", 2)]
+
+
+def test_number_rows_after_an_adaptive_shuffle(spark):
+    # Adaptive merging may deal the shuffled rows out differently each time the plan runs.
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    try:
+        rows = spark.range(20_000).withColumn("wide", F.repeat(F.lit("x"), F.col("id").cast("int") % 50))
+        kept = rows.join(spark.range(0, 20_000, 2).hint("merge"), "id", "left_semi")
+        assert sorted(r.n for r in number_rows(kept, "n").select("n").collect()) == list(range(1, 10_001))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -86,8 +86,8 @@ def dim_loyalty_program(staged: DataFrame, check: bool = True) -> DataFrame:
     return tuples
 
 
-def require_unique_programs(tuples: DataFrame, shown: int = 50) -> None:
-    bad = loyalty_conflicts(tuples).orderBy("LoyalityProgramID").limit(shown).collect()
+def require_unique_programs(tuples: DataFrame) -> None:
+    bad = loyalty_conflicts(tuples).orderBy("LoyalityProgramID").collect()
     if bad:
         detail = "; ".join(
             f"{r['LoyalityProgramID']}: " + ", ".join(str(tuple(t)) for t in r["tuples"]) for r in bad

@@ -49,7 +49,7 @@ def fact_rows(staged: DataFrame, keep_order_date: bool = True) -> DataFrame:
     )
 
 
-def fact_sales(staged: DataFrame, stable: bool = True) -> DataFrame:
+def fact_sales(staged: DataFrame, stable: bool = False) -> DataFrame:
     """The fact table, with ``SalesID`` numbered 1..n in no required order."""
     rows = fact_rows(staged, keep_order_date=False)
     return number_rows(rows, "SalesID", stable=stable).select(*schema.FACT_COLUMNS)

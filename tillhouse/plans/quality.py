@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import duplicate_keys, null_counts, orphan_references, union_all
 from tillhouse.plans.dimensions import DIM_DATE_COLUMNS
+from tillhouse.session import scratch_path
 
 
 @dataclass
@@ -65,14 +66,20 @@ def check_not_null(w: Warehouse) -> DataFrame:
 
 
 def require_clean(w: Warehouse) -> None:
-    """Fail, with the first violations, when any key or null check finds rows."""
+    """Fail when any key or null check finds rows, with the first of them and the table that holds them all."""
     problems = []
-    pk = check_primary_keys(w).limit(10).collect()
+
+    def stored(found: DataFrame, name: str) -> tuple[list, str]:
+        path = scratch_path(found.sparkSession, name)
+        found.write.parquet(path)
+        return found.sparkSession.read.parquet(path).limit(10).collect(), path
+
+    pk, path = stored(check_primary_keys(w), "key-violations")
     if pk:
-        problems.append("repeated or null keys: " + ", ".join(f"{r.table_name}={r.key_value} x{r.rows}" for r in pk))
-    fk = check_foreign_keys(w).limit(10).collect()
+        problems.append("repeated or null keys: " + ", ".join(f"{r.table_name}={r.key_value} x{r.rows}" for r in pk) + f" (all: {path})")
+    fk, path = stored(check_foreign_keys(w), "reference-violations")
     if fk:
-        problems.append("orphan references: " + ", ".join(f"{r.child_table}.{r.child_column}={r.value} x{r.rows}" for r in fk))
+        problems.append("orphan references: " + ", ".join(f"{r.child_table}.{r.child_column}={r.value} x{r.rows}" for r in fk) + f" (all: {path})")
     nn = check_not_null(w).where(F.col("nulls") > 0).collect()
     if nn:
         problems.append("nulls: " + ", ".join(f"{r.table_name}.{r.column_name} x{r.nulls}" for r in nn))

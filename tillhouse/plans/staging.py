@@ -38,17 +38,6 @@ def staged_text(col: Column, name: str) -> Column:
     return rtrim_spaces(text) if name in schema.ID_COLUMNS else text
 
 
-def _may_be_out_of_range(raw: Column, name: str) -> Column:
-    """Cheap necessary condition for out of range: long text or exponent notation.
-
-    A number needing more than ``d`` integer digits is written with more than
-    ``d`` characters unless it uses an exponent.  Guarding the full check with
-    this keeps the staging filter cheap for ordinary values.
-    """
-    digits = 10 if name == "Quantity" else schema.INTEGER_DIGITS.get(name, schema.DEFAULT_INTEGER_DIGITS)
-    return (F.length(raw) > digits) | raw.rlike("[eE]")
-
-
 def assess(rows: DataFrame) -> DataFrame:
     """Extract lines with their staged values and reasons.
 
@@ -57,9 +46,7 @@ def assess(rows: DataFrame) -> DataFrame:
     (ascending arrays of codes).
 
     The work is split into chained projections (cleaned texts, then parsed
-    values, then reasons) so each expensive step runs once per value; the
-    load-reason test that filters staging only runs the full numeric check on
-    values that could be out of range.
+    values, then reasons) so each expensive step runs once per value.
     """
     n = schema.NUMERIC_COLUMNS
     cleaned = clean_numbers(rows, [(c, c, OUT_PREFIX + c) for c in n])
@@ -76,7 +63,7 @@ def assess(rows: DataFrame) -> DataFrame:
 
     ragged = F.greatest(*[F.col(c).isNull() for c in schema.EXTRACT_COLUMNS])
     too_long = {c: F.length(staged_text(F.col(c), c)) > limit for c, limit in schema.TEXT_LIMITS.items()}
-    out = {c: F.when(_may_be_out_of_range(F.col(c), c), F.col(OUT_PREFIX + c)["out_of_range"]).otherwise(False) for c in n}
+    out = {c: F.col(OUT_PREFIX + c)["out_of_range"] for c in n}
     load_ok = ~(ragged | F.greatest(*too_long.values()) | F.greatest(*out.values()))
     load = [F.when(ragged, F.lit(RAGGED))]
     load += [F.when(flag, F.lit(TOO_LONG + c)) for c, flag in too_long.items()]
@@ -213,8 +200,7 @@ def column_quality_profile(rows: DataFrame) -> DataFrame:
     for c in schema.SALE_COLUMNS:
         raw = F.col(c)
         if c in schema.NUMERIC_COLUMNS:
-            unparseable = F.count_if(~is_blank(raw) & F.col(STAGED_PREFIX + c).isNull()
-                                     & ~F.array_contains("load_reasons", OUT_OF_RANGE + c))
+            unparseable = F.count_if(~is_blank(raw) & F.col(STAGED_PREFIX + c).isNull())
             out = F.count_if(F.array_contains("load_reasons", OUT_OF_RANGE + c))
         elif c in schema.DATE_COLUMNS:
             unparseable = F.count_if(~is_blank(raw) & F.col(STAGED_PREFIX + c).isNull())

@@ -132,7 +132,6 @@ def require_columns(listing: DataFrame, folder: str = LANDING_FOLDER) -> None:
         .where("chosen")
         .groupBy("file_name")
         .agg(F.array_sort(F.collect_list("missing_column")).alias("columns"))
-        .limit(20)
         .collect()
     )
     if missing:
