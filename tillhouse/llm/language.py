@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tillhouse.llm.words import coded_words
 
 #: Labelled rows that a model is fitted on at most, chosen by hash.
-FIT_ROWS = 1_500
+FIT_ROWS = 1_000
 FEATURE_BITS = 18
 ROUNDS = 15
 RATE = 0.5
-TEXTS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 1000
 UNKNOWN = "und"
 
 
@@ -88,7 +88,8 @@ def probabilities(emissions: np.ndarray, moves: np.ndarray, cuts: np.ndarray, pa
     ``emissions`` has a row of scores per word, ``cuts`` the bounds of the texts. With ``pairs`` the expected moves between labels
     are added to it.
     """
-    local = np.exp(emissions - emissions.max(axis=1, keepdims=True))
+    local = emissions - emissions.max(axis=1, keepdims=True)
+    np.exp(local, out=local)
     step, forward, steps = np.exp(moves), np.empty_like(local), list(_steps(cuts))
     last = None
     for at in steps:
@@ -114,10 +115,13 @@ def probabilities(emissions: np.ndarray, moves: np.ndarray, cuts: np.ndarray, pa
 def fit_language(docs: DataFrame, rows: int = FIT_ROWS) -> LanguageModel:
     """A model from at most ``rows`` rows of ``docs`` (doc_id, text, lang); rows without text or lang are left out.
 
-    Training texts are put in rows of several, in hash order, so that the model also learns how rarely languages change.
+    Training texts are put in rows of several, in random order, so that the model also learns how rarely languages change.
     """
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).toPandas()
+    place = F.xxhash64("doc_id")
+    last = known.select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]  # no texts are sorted
+    sample = known.where(place <= F.lit(last)).limit(rows).toPandas().sort_values(["doc_id", "text"])
+    sample = sample.sample(frac=1, random_state=0)
     languages = sorted(sample.lang.unique())
     if not languages:
         return LanguageModel([], np.zeros((1 << FEATURE_BITS, 0)), np.zeros((0, 0)))
@@ -126,8 +130,8 @@ def fit_language(docs: DataFrame, rows: int = FIT_ROWS) -> LanguageModel:
     truth = np.repeat(np.searchsorted(languages, sample.lang), np.diff(cuts))
     runs = np.unique(np.append(cuts[:-1:3], cuts[-1]))
     k, size = len(languages), 1 << FEATURE_BITS
-    weights, moves = np.zeros((size, k)), np.zeros((k, k))
-    seen, seen_moves = np.full((size, k), 1e-6), np.full((k, k), 1e-6)
+    weights, moves = np.zeros((size, k), np.float32), np.zeros((k, k))
+    seen, seen_moves = np.full((size, k), 1e-6, np.float32), np.full((k, k), 1e-6)
     inside = np.ones(len(codes), bool)
     inside[runs[:-1]] = False
     true_moves = np.zeros((k, k))
@@ -140,10 +144,10 @@ def fit_language(docs: DataFrame, rows: int = FIT_ROWS) -> LanguageModel:
         per_word = np.stack([np.bincount(codes, error[:, j], len(words)) for j in range(k)], 1)
         slope = np.stack([np.bincount(found, per_word[word_of, j], size) for j in range(k)], 1)
         seen += slope**2
-        weights += RATE * slope / np.sqrt(seen)
+        weights += (RATE * slope / np.sqrt(seen)).astype(np.float32)
         seen_moves += (true_moves - pairs) ** 2
         moves += RATE * (true_moves - pairs) / np.sqrt(seen_moves)
-    return LanguageModel(languages, weights.astype(np.float32), moves)
+    return LanguageModel(languages, weights, moves.astype(np.float32))
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -167,7 +171,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best, score, spans = np.full(n, len(own.languages)), np.zeros(n), [[] for _ in range(n)]
                 if len(codes) and own.languages:
                     found, starts, letters = _features(words)
-                    likely = probabilities(np.add.reduceat(own.features[found], starts)[codes].astype(float), own.moves, cuts)
+                    likely = probabilities(np.add.reduceat(own.features[found], starts)[codes], own.moves, cuts)
                     counted = letters[codes]
                     text = np.repeat(np.arange(n), np.diff(cuts))
                     total = np.bincount(text, counted, n)
