@@ -22,7 +22,7 @@ FIT_ROWS = 1_000
 FEATURE_BITS = 18
 ROUNDS = 15
 RATE = 0.5
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 500
 UNKNOWN = "und"
 
 

@@ -31,7 +31,9 @@ CAUTION = 1.96
 LEAST_SCORE = 2.7
 COST = -0.5
 PREFIXES = (4, 5, 6)
-TEXTS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 1000
+#: Words that a task keeps the scores of.
+KNOWN_WORDS = 250_000
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -104,7 +106,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                if len(known) > 1_000_000:
+                if len(known) > KNOWN_WORDS:
                     known.clear()
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 texts = part["text"].to_pylist()
