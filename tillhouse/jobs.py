@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import customers, dimensions, estimates, facts, forecast, kpis, lineage, quality, staging, wide
+from tillhouse.plans import baskets, customers, dimensions, estimates, facts, forecast, kpis, lineage, overlap, quality, staging, wide
 from tillhouse.sources import extract, landing
 
 
@@ -330,6 +330,26 @@ def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_segments_kmeans(fact)
 
 
+def kpi_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    staged, fact = _model(spark, folder)
+    return customers.cohort_retention(fact, dimensions.dim_date(staged))
+
+
+def kpi_products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    _, fact = _model(spark, folder)
+    return baskets.products_bought_together(fact)
+
+
+def sales_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.amount_mismatches(open_load(spark, folder).staged)
+
+
+def legacy_double_counts(spark: SparkSession, folder: str) -> DataFrame:
+    _, fact = _model(spark, folder)
+    legacy = facts.fact_rows(staging.stage_sales(extract.read_legacy(spark, folder)))
+    return overlap.double_counted_sales(fact, legacy)
+
+
 # The warehouse load.
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -2,9 +2,10 @@
 
 A build writes every table into a folder of its own, ``<root>/builds/<id>``.
 Only when all tables are written and checked is the build published, by
-writing a one-line marker under ``<root>/published``; readers use the most
-recently published build.  A failed or interrupted build therefore never
-replaces the tables readers see, and a re-run simply builds again.
+writing one small file under ``<root>/published`` that lists the folders of
+every table; readers use the latest.  A failed or interrupted build therefore
+never changes the tables readers see, and a re-run simply builds again.  A load
+that adds to a table lists its earlier folders and the new one.
 
 The fact is partitioned by ``Year`` and sorted by ``DateKey`` inside each
 partition, so Parquet min/max statistics skip row groups for date ranges;
@@ -16,12 +17,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUILDS = "builds"
 PUBLISHED = "published"
+_PUBLICATION = "version bigint, tables map<string,array<string>>"
 ID_BLOOM_COLUMNS = ["StoreID", "CustomerID", "ProductID"]
 
 
@@ -35,18 +39,27 @@ def build_path(root: str, build_id: str, table: str | None = None) -> str:
     return f"{path}/{table}" if table else path
 
 
+def part_name(build_id: str, table: str) -> str:
+    """A table folder of a build as listed when it is published."""
+    return f"{BUILDS}/{build_id}/{table}"
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write (replacing) a Parquet table and return it read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the fact partitioned by Year, sorted by DateKey, with ID bloom filters."""
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Write the fact partitioned by Year, sorted by DateKey, with ID bloom filters.
+
+    Ranges go down to single lines, so a day that holds most of the sales is spread over several tasks and files.
+    """
+    order = ["Year", "DateKey", "StoreID", "SalesID"]
     writer = (
-        fact.repartitionByRange("Year", "DateKey")
-        .sortWithinPartitions("Year", "DateKey", "StoreID")
-        .write.mode(mode)
+        fact.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
         .partitionBy("Year")
     )
     for c in ID_BLOOM_COLUMNS:
@@ -54,27 +67,35 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.parquet(path)
 
 
-def publish(spark: SparkSession, root: str, build_id: str) -> None:
-    """Make ``build_id`` the build readers use."""
-    marker = spark.createDataFrame([(build_id,)], "build string")
-    marker.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/{PUBLISHED}/{build_id}")
+def publish(spark: SparkSession, root: str, tables: dict[str, list[str]]) -> None:
+    """Make these folders (paths under ``root``) the tables that readers use, all at once.
 
+    Each publication has the next number.  Of two loads that publish at the same time, the second one fails.
+    """
+    version = _latest(spark, root)[0] + 1
+    row = spark.createDataFrame([(version, tables)], _PUBLICATION)
+    row.coalesce(1).write.json(f"{root.rstrip('/')}/{PUBLISHED}/{version:09d}")
 
-def current_build(spark: SparkSession, root: str) -> str | None:
-    """The most recently published build id, or None before the first publish."""
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
 
+def _latest(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
     try:
-        rows = spark.read.json(f"{root.rstrip('/')}/{PUBLISHED}/*").agg(F.max("build")).first()
-    except (AnalysisException, Py4JJavaError):
-        return None
-    return rows[0] if rows else None
+        found = spark.read.schema(_PUBLICATION).json(f"{root.rstrip('/')}/{PUBLISHED}/*").orderBy(F.desc("version")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = None
+    return (found.version, found.tables) if found else (0, {})
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The folders of each table in use."""
+    tables = _latest(spark, root)[1]
+    if not tables:
+        raise FileNotFoundError(f"No published warehouse under {root}")
+    return tables
 
 
-def read_table(spark: SparkSession, root: str, table: str, build_id: str | None = None) -> DataFrame:
-    """A table of the published build (or of ``build_id``)."""
-    build_id = build_id or current_build(spark, root)
-    if build_id is None:
-        raise FileNotFoundError(f"No published warehouse under {root}")
-    return spark.read.parquet(build_path(root, build_id, table))
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of the published warehouse."""
+    parts = [spark.read.parquet(f"{root.rstrip('/')}/{part}") for part in published_tables(spark, root)[table]]
+    return reduce(DataFrame.unionByName, parts)

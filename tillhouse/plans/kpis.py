@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.session import stored
+
 REVENUE_TYPE = T.DecimalType(28, 2)
 
 
@@ -71,10 +73,10 @@ def kpi_loyalty_repeat_sales(fact: DataFrame, dim_loyalty: DataFrame) -> DataFra
     """Per tier: orders and revenue, and those after each customer's first purchase.
 
     A customer's first purchase is its least (OrderDate, OrderID).  It is one
-    aggregate per customer joined back on CustomerID; a customer with a large
-    share of the rows is a skewed join key, which adaptive execution splits.
+    aggregate per customer, stored and joined back on CustomerID, so that
+    adaptive execution can split a customer with a large share of the rows.
     """
-    first = fact.groupBy("CustomerID").agg(F.min(F.struct("OrderDate", "OrderID")).alias("_first"))
+    first = stored(fact.groupBy("CustomerID").agg(F.min(F.struct("OrderDate", "OrderID")).alias("_first")))
     rows = _tier(fact, dim_loyalty).join(first, "CustomerID").withColumn(
         "_repeat", F.struct("OrderDate", "OrderID") > F.col("_first")
     )

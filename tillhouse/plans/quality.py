@@ -112,3 +112,18 @@ def validation_metrics(staged: DataFrame, fact: DataFrame | None = None) -> Data
         return _as_metrics(counts, ["stg_count", "fact_count", "distinct_customers", "distinct_products"])
     fact_count = _as_metrics(fact.agg(F.count(F.lit(1)).alias("fact_count")), ["fact_count"])
     return _as_metrics(counts, ["stg_count", "distinct_customers", "distinct_products"]).unionByName(fact_count)
+
+
+def amount_mismatches(staged: DataFrame) -> DataFrame:
+    """Staged lines whose amounts contradict each other, such as a percent discount read as an amount.
+
+    ``total_gap`` is what the total differs by from amount less discount plus shipping; ``amount_gap`` what the amount differs by
+    from quantity times unit price.  A gap is null where a value is missing; lines without any gap are left out.
+    """
+    total_gap = F.col("TotalAmount") - (F.col("OrderAmount") - F.col("DiscountAmount") + F.col("ShippingCost"))
+    amount_gap = F.col("OrderAmount") - F.col("Quantity") * F.col("UnitPrice")
+    return staged.select(
+        "SourceFile", "OrderID", "StoreID", "CustomerID", "ProductID",
+        "Quantity", "UnitPrice", "OrderAmount", "DiscountAmount", "ShippingCost", "TotalAmount",
+        total_gap.cast("decimal(28,2)").alias("total_gap"), amount_gap.cast("decimal(28,2)").alias("amount_gap"),
+    ).where("total_gap != 0 or amount_gap != 0")

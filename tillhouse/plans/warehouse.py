@@ -20,6 +20,8 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import dimensions, facts, quality, staging
 from tillhouse.sources import extract, landing
 
+FILE_COUNTS = ["staged_rows", "fact_rows", "rejected_rows"]
+
 log = logging.getLogger("tillhouse.warehouse")
 
 STATE_TABLES = {
@@ -27,16 +29,18 @@ STATE_TABLES = {
     "dim_product": ("ProductID", schema.PRODUCT_ATTRIBUTES),
     "dim_store": ("StoreID", schema.STORE_ATTRIBUTES),
 }
-TABLES = [
-    "stage_sales", "sales_rejects", "dim_date", "dim_loyalty_program",
-    "dim_customer", "dim_product", "dim_store", "fact_sales",
-]
 
 
 def _state_name(dim: str) -> str:
     return f"{dim}_state"
 
 
+TABLES = [
+    "stage_sales", "sales_rejects", "dim_date", "dim_loyalty_program", "fact_sales", "loaded_files",
+    *STATE_TABLES, *map(_state_name, STATE_TABLES),
+]
+
+
 def build_warehouse(spark: SparkSession, listing: DataFrame, raw: DataFrame, root: str) -> DataFrame:
     """Build and publish the warehouse under ``root``; returns the four validation counts."""
     files = landing.select_extract_files(listing)
@@ -52,7 +56,7 @@ def _build(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
         return storage.build_path(root, build_id, t)
 
     staged = storage.write_table(staging.stage_sales(rows), path("stage_sales"))
-    storage.write_table(staging.sales_rejects(rows), path("sales_rejects"))
+    rejects = storage.write_table(staging.sales_rejects(rows), path("sales_rejects"))
     dim_date = storage.write_table(dimensions.dim_date(staged), path("dim_date"))
     loyalty = dimensions.dim_loyalty_program(staged)
     loyalty_t = storage.write_table(loyalty, path("dim_loyalty_program"))
@@ -73,8 +77,10 @@ def _build(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     quality.require_clean(built)
     metrics = quality.validation_metrics(staged, fact)
     counts = {r.metric: r.value for r in metrics.collect()}
-    log.info("build %s: staged %s rows, fact %s rows", build_id, counts.get("stg_count"), counts.get("fact_count"))
-    storage.publish(spark, root, build_id)
+    log.info("build %s: %s", build_id, counts)
+    names = staged.select("SourceFile").unionByName(rejects.select("SourceFile")).distinct()
+    storage.write_table(names.withColumnRenamed("SourceFile", "file_name"), path("loaded_files"))
+    storage.publish(spark, root, {t: [storage.part_name(build_id, t)] for t in TABLES})
     return spark.createDataFrame(list(counts.items()), "metric string, value bigint")
 
 
@@ -88,71 +94,66 @@ def rerun_warehouse(spark: SparkSession, listing: DataFrame, raw: DataFrame, roo
     return build_warehouse(spark, listing, raw, root)
 
 
-def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """Names of files whose lines are in the published staging or rejects."""
-    staged = storage.read_table(spark, root, "stage_sales").select("SourceFile")
-    rejected = storage.read_table(spark, root, "sales_rejects").select("SourceFile")
-    return staged.unionByName(rejected).distinct().withColumnRenamed("SourceFile", "file_name")
-
-
 def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root: str) -> DataFrame:
-    """Load chosen files not yet in the published warehouse, in place.
+    """Load the chosen files that the published warehouse does not hold yet; returns one row per file.
 
-    Appends their staging, reject and fact rows (earlier fact files are not
-    rewritten; new SalesIDs continue after the current maximum without gaps),
-    appends calendar days outside the current span, and merges the new lines
-    into the dimensions.  Returns one row per file loaded.  A second run finds
-    nothing new and returns no rows.
+    New staging, reject and fact rows and calendar days go to folders of their own beside the earlier ones; new SalesIDs continue
+    after the largest.  Dimensions are merged with the new lines into new folders.  All tables change together when the load is
+    published, after its checks; a load that stops before that changes nothing.  A second run finds no new file.
     """
-    build_id = storage.current_build(spark, root)
-    def path(t: str) -> str:
-        return storage.build_path(root, build_id, t)
+    build_id = storage.new_build_id()
+
+    def path(table: str) -> str:
+        return storage.build_path(root, build_id, table)
+
+    def published(table: str) -> DataFrame:
+        return storage.read_table(spark, root, table)
+
+    def extended(table: str, rows: DataFrame) -> DataFrame:
+        return published(table).select(*rows.columns).unionByName(rows)
 
     files = landing.select_extract_files(listing)
     landing.require_extract_files(files)
     landing.require_columns(listing)
-    new_files = files.join(loaded_files(spark, root), "file_name", "left_anti").checkpoint()
+    new_files = storage.write_table(files.join(published("loaded_files"), "file_name", "left_anti").select("file_name"), path("loaded_files"))
     n_new = new_files.count()
     if n_new == 0:
-        return spark.createDataFrame([], "file_name string, staged_rows bigint, fact_rows bigint, rejected_rows bigint")
-    rows = extract.rows_of_files(raw, new_files, n_new).checkpoint()
-    new_staged = staging.stage_sales(rows)
-    new_staged.write.mode("append").parquet(path("stage_sales"))
-    staging.sales_rejects(rows).write.mode("append").parquet(path("sales_rejects"))
-    staged = spark.read.parquet(path("stage_sales"))
-    new_staged = staged.join(F.broadcast(new_files.select(F.col("file_name").alias("SourceFile"))), "SourceFile", "left_semi")
-
-    old_days = spark.read.parquet(path("dim_date"))
-    extra_days = dimensions.dim_date(staged).join(old_days.select("DateKey"), "DateKey", "left_anti")
-    extra_days.checkpoint().write.mode("append").parquet(path("dim_date"))
-
-    loyalty = dimensions.dim_loyalty_program(staged)
-    storage.write_table(loyalty.checkpoint(), path("dim_loyalty_program"))
+        return new_files.select("file_name", *[F.lit(0).cast("long").alias(c) for c in FILE_COUNTS])
+    rows = extract.rows_of_files(raw, new_files, n_new)
+    staged = storage.write_table(staging.stage_sales(rows), path("stage_sales"))
+    rejects = storage.write_table(staging.sales_rejects(rows), path("sales_rejects"))
+
+    known_days = published("dim_date")
+    dates = known_days.select(F.col("FullDate").alias("OrderDate")).unionByName(staged.select("OrderDate"))
+    days = dimensions.dim_date(dates).join(known_days, "DateKey", "left_anti").select(*known_days.columns)
+    days = storage.write_table(days, path("dim_date"))
+    loyalty = dimensions.dim_loyalty_program(extended("dim_loyalty_program", staged.select(*schema.LOYALTY_COLUMNS)))
+    programs = storage.write_table(loyalty, path("dim_loyalty_program"))
     loyalty.unpersist()
+    dims = {}
     for name, (key, attrs) in STATE_TABLES.items():
-        state = spark.read.parquet(path(_state_name(name)))
-        batch = new_staged.where(F.col(key) != "")
-        if name == "dim_customer":
-            batch = batch.withColumn("LoyalityProgramID", F.when(F.col("LoyalityProgramID") != "", F.col("LoyalityProgramID")))
-        merged = merge_latest(state, batch, key, attrs).checkpoint()
-        merged.write.mode("overwrite").parquet(path(_state_name(name)))
-        merged.select(key, *attrs).write.mode("overwrite").parquet(path(name))
-
-    top = spark.read.parquet(path("fact_sales")).agg(F.max("SalesID")).first()[0] or 0
-    new_fact = number_rows(facts.fact_rows(new_staged, keep_order_date=False), "SalesID", start=top + 1)
-    storage.write_fact(new_fact.select(*schema.FACT_COLUMNS), path("fact_sales"), mode="append")
-
-    rejected = spark.read.parquet(path("sales_rejects"))
-    fact = spark.read.parquet(path("fact_sales"))
-    counts = (
-        new_files.select("file_name")
-        .join(staged.groupBy(F.col("SourceFile").alias("file_name")).agg(F.count(F.lit(1)).alias("staged_rows")), "file_name", "left")
-        .join(fact.groupBy(F.col("SourceFile").alias("file_name")).agg(F.count(F.lit(1)).alias("fact_rows")), "file_name", "left")
-        .join(rejected.groupBy(F.col("SourceFile").alias("file_name")).agg(F.count(F.lit(1)).alias("rejected_rows")), "file_name", "left")
-    )
-    return counts.select(
-        "file_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("staged_rows", "fact_rows", "rejected_rows")]
-    ).checkpoint()
+        state = storage.write_table(upsert_dimension(published(_state_name(name)), staged, name), path(_state_name(name)))
+        dims[name] = storage.write_table(state.select(key, *attrs), path(name))
+
+    tables = storage.published_tables(spark, root)
+    parts = {t: [storage.part_name(build_id, t)] for t in TABLES if t != "fact_sales"}
+    for table in ("stage_sales", "sales_rejects", "dim_date", "loaded_files"):
+        parts[table] = tables[table] + parts[table]
+    parts["fact_sales"] = tables["fact_sales"]
+    new_fact = facts.fact_rows(staged, keep_order_date=False)
+    if not new_fact.isEmpty():
+        top = published("fact_sales").agg(F.max("SalesID")).first()[0] or 0
+        storage.write_fact(number_rows(new_fact, "SalesID", start=top + 1).select(*schema.FACT_COLUMNS), path("fact_sales"))
+        fact = spark.read.parquet(path("fact_sales"))
+        quality.require_clean(quality.Warehouse(extended("dim_date", days), programs, dims["dim_customer"], dims["dim_product"], dims["dim_store"], fact))
+        parts["fact_sales"] = [*tables["fact_sales"], storage.part_name(build_id, "fact_sales")]
+    storage.publish(spark, root, parts)
+
+    counts = new_files
+    for name, counted in zip(FILE_COUNTS, (staged, facts.fact_filter(staged), rejects)):
+        per_file = counted.groupBy(F.col("SourceFile").alias("file_name")).agg(F.count(F.lit(1)).alias(name))
+        counts = counts.join(per_file, "file_name", "left")
+    return counts.select("file_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in FILE_COUNTS])
 
 
 def upsert_dimension(state: DataFrame, batch: DataFrame, dim: str) -> DataFrame:

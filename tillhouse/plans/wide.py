@@ -3,7 +3,9 @@
 Calendar attributes are computed from the order date with the calendar's own
 expressions (the same values as joining the calendar, without the join).  The
 other dimensions are joined on their keys; each key matches exactly one
-dimension row, so no fact row is lost or repeated.
+dimension row, so no fact row is lost or repeated.  Dimensions are stored
+before the join, so that adaptive execution can split the sales of a hot
+store, customer or product.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schema
+from tillhouse.session import stored
 
 DATE_ATTRIBUTES = ["FullDate", "Month", "MonthName", "Quarter", "DayOfWeek", "DayName", "IsWeekend"]
 STORE_ATTRIBUTES = ["StoreName", "StoreType", "StoreCity", "StoreState", "StoreCountry", "StoreRegion"]
@@ -35,10 +38,10 @@ def _date_attributes(date_key: str) -> list:
 def _joined(fact: DataFrame, dim_store: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     return (
         fact.select(*schema.FACT_COLUMNS, *_date_attributes("DateKey"))
-        .join(dim_store.select("StoreID", *STORE_ATTRIBUTES), "StoreID", "left")
-        .join(dim_customer.select("CustomerID", *CUSTOMER_ATTRIBUTES, F.col("LoyalityProgramID").alias("CurrentProgramID")),
+        .join(stored(dim_store.select("StoreID", *STORE_ATTRIBUTES)), "StoreID", "left")
+        .join(stored(dim_customer.select("CustomerID", *CUSTOMER_ATTRIBUTES, F.col("LoyalityProgramID").alias("CurrentProgramID"))),
               "CustomerID", "left")
-        .join(dim_product.select("ProductID", *PRODUCT_ATTRIBUTES), "ProductID", "left")
+        .join(stored(dim_product.select("ProductID", *PRODUCT_ATTRIBUTES)), "ProductID", "left")
     )
 
 

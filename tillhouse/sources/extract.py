@@ -21,6 +21,7 @@ BROADCAST_FILE_LIMIT = 200_000
 
 LISTING_TABLE = "landing_files"
 EXTRACT_TABLE = "retail_sales_raw"
+LEGACY_TABLE = "retail_sales_legacy"
 
 
 def read_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +33,11 @@ def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{EXTRACT_TABLE}.parquet").select(*schema.EXTRACT_COLUMNS)
 
 
+def read_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """The older system's lines in the same 40 text columns; its export time is left out."""
+    return spark.read.parquet(f"{folder}/{LEGACY_TABLE}.parquet").select(*schema.EXTRACT_COLUMNS)
+
+
 def read_raw_spread(spark: SparkSession, folder: str) -> DataFrame:
     """All delivered lines, spread over the task slots for cleaning."""
     return spread(read_raw(spark, folder))
@@ -91,8 +97,3 @@ def chosen_rows(listing: DataFrame, raw: DataFrame) -> DataFrame:
     chosen = landing.select_extract_files(listing)
     n = landing.require_extract_files(chosen)
     return rows_of_files(raw, chosen, n)
-
-
-def load_chosen_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Chosen extract lines from a folder holding the listing and extract tables."""
-    return chosen_rows(read_listing(spark, folder), read_raw(spark, folder))

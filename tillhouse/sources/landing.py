@@ -23,6 +23,7 @@ LANDING_FOLDER = "landing/retail"
 PRIMARY_PREFIX = "raw_offline_retail_sales_"
 FALLBACK_PREFIX = "sales_"
 CSV_SUFFIX = ".csv"
+PREFIXES = {"primary": PRIMARY_PREFIX, "fallback": FALLBACK_PREFIX}
 
 
 class NoExtractFiles(RuntimeError):
@@ -78,10 +79,11 @@ def require_extract_files(chosen: DataFrame, folder: str = LANDING_FOLDER) -> in
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'(?s)^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+def unquote(field: Column) -> Column:
+    """A CSV value without enclosing quotes, doubled quotes inside them single."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def normalise_header(name: Column) -> Column:
@@ -91,7 +93,7 @@ def normalise_header(name: Column) -> Column:
 
 def header_fields(listing: DataFrame) -> DataFrame:
     """One row per header field: ``file_name, position, raw_name, column_name``."""
-    fields = F.transform(F.split(F.col("header_line"), _FIELD_SPLIT), _unquote)
+    fields = F.transform(F.split(F.col("header_line"), _FIELD_SPLIT), unquote)
     return listing.select(
         "file_name", F.posexplode(fields).alias("pos", "raw_name")
     ).select(
@@ -118,7 +120,7 @@ def missing_columns(listing: DataFrame, folder: str = LANDING_FOLDER) -> DataFra
     csv = with_pattern(listing, folder).where(
         (F.col("folder") == F.lit(folder)) & F.col("file_name").endswith(CSV_SUFFIX)
     )
-    fields = F.transform(F.split(F.col("header_line"), _FIELD_SPLIT), lambda f: normalise_header(_unquote(f)))
+    fields = F.transform(F.split(F.col("header_line"), _FIELD_SPLIT), lambda f: normalise_header(unquote(f)))
     expected = F.array(*[F.lit(c) for c in schema.SALE_COLUMNS])
     return csv.select(
         "file_name", "chosen", F.explode(F.array_except(expected, fields)).alias("missing_column")
