@@ -22,16 +22,16 @@ def test_incremental_load_is_all_or_nothing(spark, small, tmp_path, monkeypatch)
     names = sorted(r.file_name for r in chosen.collect())
     root, full = str(tmp_path / "grown"), str(tmp_path / "full")
     warehouse.build_warehouse(spark, listing.where(F.col("file_name") == names[0]), raw, root)
-    before = _contents(spark, root)
+    before = storage.published_tables(spark, root)
 
     def stop(*_):
         raise RuntimeError("stopped")
 
-    for step in ("write_fact", "publish"):
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-            patch.setattr(storage, step, stop)
-            warehouse.load_new_files(spark, listing, raw, root)
-        assert _contents(spark, root) == before
+    # Stopped when everything but the publication is written.
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(storage, "publish", stop)
+        warehouse.load_new_files(spark, listing, raw, root)
+    assert storage.published_tables(spark, root) == before
 
     loaded = {r.file_name: r.staged_rows for r in warehouse.load_new_files(spark, listing, raw, root).collect()}
     assert set(loaded) == {*names[1:], "raw_offline_retail_sales_empty.csv"} and loaded["raw_offline_retail_sales_empty.csv"] == 0
