@@ -137,6 +137,23 @@ def test_toxicity_learns_made_up_insults(spark, docs, empty):
     assert score_toxicity(empty, fit_toxicity(empty, made.select("doc_id", "toxic").limit(0))).collect() == []
 
 
+def test_toxicity_finds_words_in_rare_forms(spark):
+    # Made up for the test: one common insult, and six rare ones that clean texts hold once each.
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(2000):
+        words = [f"word{'abcdefghij'[x // 10]}{'abcdefghij'[x % 10]}" for x in rng.integers(0, 100, 30)]
+        if i < 150:
+            words[5] = "grubble"
+        elif i < 228:
+            words[5] = "qrstuv"[i % 6] * 3
+        rows.append((i, " ".join(words), int(i < 222)))
+    made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(made, fit_toxicity(made.select("doc_id", "text"), made.select("doc_id", "toxic"))).join(made, "doc_id")
+    assert scored.where("toxic = 1 and score < 0.5").count() == 0
+    assert scored.where("toxic = 0 and score >= 0.5").count() <= 6
+
+
 def test_languages_of_mixed_text(spark, docs, empty):
     # Made up for the test: two languages with letters of their own.
     rng = np.random.default_rng(3)

@@ -1,10 +1,12 @@
 """Toxic passages by maximum-scoring segments.
 
 Words are scored by the log-odds of toxic against clean documents, with an informative Dirichlet prior from both together and
-at the low end of their confidence interval, so that words seen a few times say little. Words without evidence cost a
-little. A linear scan then finds all maximal segments: runs of words whose score can't be raised at either end. How
-surprising a segment is depends on the text's length as for the largest of many scores (its E-value); a document's
-evidence is what its segments add up to on that scale, turned into a probability by a logistic fit.
+at the low end of their confidence interval, so that words seen a few times say little. Every word costs the same, so
+weak words count only beside others. A linear scan then finds all maximal segments: runs of words whose score can't be
+raised at either end. How surprising a segment is depends on the text's length as for the largest of many scores (its
+E-value); a document's evidence is what its segments add up to on that scale, turned into a probability by a logistic
+fit. The cost of a word is the one with which that fit explains the labels best: few labels leave all words weak and
+need a low one, many labels make toxic words stand out and need a high one against chance.
 """
 
 from __future__ import annotations
@@ -27,9 +29,10 @@ LEAST_DOCUMENTS = 3
 PRIOR = 500.0
 #: Standard errors that a score is lowered by.
 CAUTION = 1.96
-#: Log-odds from which on a word is evidence.
-LEAST_SCORE = 2.7
-COST = -0.5
+#: What a word may cost, in log-odds.
+COSTS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0)
+#: The least a word scores after its cost, known or not.
+FLOOR = -0.5
 PREFIXES = (4, 5, 6)
 TEXTS_AT_ONCE = 1000
 #: Words that a task keeps the scores of.
@@ -39,15 +42,16 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 @dataclass
 class ToxicityModel:
-    """Scores of words and of their first letters (``abcd*``), then slope and shift of the logistic fit."""
+    """Log-odds of words and of their first letters (``abcd*``), slope and shift of the logistic fit, and a word's cost."""
 
-    scores: dict[str, float]
+    odds: dict[str, float]
     slope: float = 1.0
     shift: float = 0.0
+    cost: float = COSTS[0]
 
     def word(self, word: str) -> float:
-        found = [self.scores[f] for f in _features(word) if f in self.scores] if self.scores else []
-        return max(found) if found else COST
+        found = [self.odds[f] for f in _features(word) if f in self.odds] if self.odds else []
+        return max(found) if found else -np.inf
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.shift, -30, 30)))
@@ -86,6 +90,14 @@ def _evidence(found: list[tuple[int, int, float]], words: int) -> float:
     return float(np.log1p(sum(np.exp(min(s, 50.0)) for _, _, s in found) / max(words, 1))) if found else 0.0
 
 
+def _scores(odds: np.ndarray, cost: float) -> np.ndarray:
+    return np.maximum(odds - cost, FLOOR)
+
+
+def _texts_with_evidence(scores: np.ndarray, cuts: np.ndarray) -> list[int]:
+    return np.unique(np.searchsorted(cuts, np.flatnonzero(scores > 0), "right") - 1).tolist()
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, evidence, score (0 to 1) and passages (text, score).
 
@@ -110,9 +122,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                     known.clear()
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 texts = part["text"].to_pylist()
-                scores, cuts = word_values(texts, value)
+                odds, cuts = word_values(texts, value)
+                scores = _scores(odds, own.cost)
                 evidence, passages = np.zeros(len(texts)), [[] for _ in texts]
-                for i in np.unique(np.searchsorted(cuts, np.flatnonzero(scores > 0), "right") - 1).tolist():
+                for i in _texts_with_evidence(scores, cuts):
                     found = segments(scores[cuts[i] : cuts[i + 1]])
                     evidence[i] = _evidence(found, int(cuts[i + 1] - cuts[i]))
                     words = re.split(r"\s+", texts[i])
@@ -126,6 +139,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(score, schema)
 
 
+def _evidence_by_cost(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """For each row of ``docs`` (text, toxic): toxic, and the evidence at each of ``COSTS``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                odds, cuts = word_values(part["text"].to_pylist(), shared.value.word)
+                evidence = np.zeros((part.num_rows, len(COSTS)))
+                for k, cost in enumerate(COSTS):
+                    scores = _scores(odds, cost)
+                    for i in _texts_with_evidence(scores, cuts):
+                        evidence[i, k] = _evidence(segments(scores[cuts[i] : cuts[i + 1]]), int(cuts[i + 1] - cuts[i]))
+                yield pa.RecordBatch.from_arrays([part["toxic"].cast(pa.int64()), pa.array(list(evidence), pa.list_(pa.float64()))], ["toxic", "evidence"])
+
+    return docs.select(F.col("text").cast("string").alias("text"), "toxic").mapInArrow(score, "toxic long, evidence array<double>")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
     """A model from at most ``rows`` labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
@@ -158,10 +190,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
     mass = prior / ((found.clean + found.toxic) / (clean + toxic))
     odds = np.log(a / (toxic + mass - a)) - np.log(b / (clean + mass - b))
     low = odds - CAUTION * np.sqrt(1 / a + 1 / b)
-    model = ToxicityModel({f: float(s) for f, s in low[low > LEAST_SCORE].items()})
-    scored = score_toxicity(labelled.select("doc_id", "text"), model).join(F.broadcast(sample), "doc_id").select("evidence", "toxic").toPandas()
-    model.slope, model.shift = _logistic(scored.evidence.to_numpy(), (scored.toxic > 0).to_numpy(float))
-    return model
+    odds = {f: float(s) for f, s in low[low > COSTS[0] + FLOOR].items()}  # the others score the floor at any cost
+    scored = _evidence_by_cost(labelled, ToxicityModel(odds)).toPandas()
+    evidence, truth = np.stack(scored.evidence), (scored.toxic > 0).to_numpy(float)
+    models = [ToxicityModel(odds, *_logistic(e, truth), cost) for e, cost in zip(evidence.T, COSTS)]
+    misfits = [-np.log(np.where(truth > 0, p, 1 - p)).sum() for p in (m.probability(e) for m, e in zip(models, evidence.T))]
+    return models[int(np.argmin(misfits))]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
