@@ -22,8 +22,14 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a language: null texts and texts without letters."""
-    found = label_languages(_rows(docs), fit_language(docs))
+    """Drops documents without a language: null texts and texts without letters.
+
+    Where no document has a known language, none can be learned; texts with letters stay then too.
+    """
+    model = fit_language(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = label_languages(_rows(docs), model)
     return found.where(F.col("lang") != UNKNOWN).select("doc_id.*")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from tillhouse.llm.language import fit_language, label_languages
 from tillhouse.llm.near_copies import near_copies
 from tillhouse.llm.packing import SequencePacker, pack_documents
@@ -169,3 +170,9 @@ def test_languages_of_mixed_text(spark, docs, empty):
     assert (got[2].lang, got[2].score, got[2].spans, got[3].lang) == ("und", 0.0, [], "und")
     assert label_languages(docs, model).count() == len(ODD)
     assert label_languages(empty, fit_language(empty.withColumn("lang", F.lit("x")))).collect() == []
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "Das ist ein Satz.", None), (2, "12 34", None), (3, None, None), (4, "中文", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4]
