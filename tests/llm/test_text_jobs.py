@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
+from tillhouse.llm.fingerprints import likeness, sketch
 from tillhouse.llm.language import fit_language, label_languages
 from tillhouse.llm.near_copies import near_copies
 from tillhouse.llm.packing import SequencePacker, pack_documents
@@ -176,3 +177,12 @@ def test_documents_stay_when_no_language_is_known(spark):
     rows = [(1, "Das ist ein Satz.", None), (2, "12 34", None), (3, None, None), (4, "中文", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
+def test_long_repetitive_texts_keep_all_shingles(spark):
+    # Made up for the test: long texts of two shingles each.
+    texts = [f"{a} {a}{a} " * 6000 for a in "abcdefgh"]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", sketch(F.col("text")).alias("sketch"))
+    assert [(r.sketch.scale, len(r.sketch.hashes)) for r in got.collect()] == [(1, 2)] * len(texts)
+    pairs = got.alias("a").join(got.alias("b"), F.col("a.text") < F.col("b.text"))
+    assert pairs.where(likeness(F.col("a.sketch"), F.col("b.sketch")) > 0).count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 WORDS = 5
 #: One hash in so many is kept ...
 SCALE = 8
-#: ... of texts with more shingles than this.
+#: ... of texts with more distinct shingles than this.
 KEEP_ALL = 256
 _SPACE = " \t\n\r\f\x0b"
 
@@ -42,13 +42,13 @@ def sketch(text: Column) -> Column:
 
     def shingles(h: Column) -> Column:
         last = F.greatest(F.size(h) - WORDS, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(WORDS))))
+        return F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(WORDS)))))
 
     def kept(all_hashes: Column) -> Column:
         few = F.size(all_hashes) <= KEEP_ALL
         return F.struct(
             F.when(few, 1).otherwise(SCALE).alias("scale"),
-            F.array_sort(F.array_distinct(F.when(few, all_hashes).otherwise(_fraction(all_hashes)))).alias("hashes"),
+            F.array_sort(F.when(few, all_hashes).otherwise(_fraction(all_hashes))).alias("hashes"),
         )
 
     some = F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACE)) != ""
