@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
+from tillhouse.llm.chat import fold_messages
 from tillhouse.llm.fingerprints import likeness, sketch
 from tillhouse.llm.language import fit_language, label_languages
 from tillhouse.llm.near_copies import near_copies
@@ -186,3 +187,13 @@ def test_long_repetitive_texts_keep_all_shingles(spark):
     assert [(r.sketch.scale, len(r.sketch.hashes)) for r in got.collect()] == [(1, 2)] * len(texts)
     pairs = got.alias("a").join(got.alias("b"), F.col("a.text") < F.col("b.text"))
     assert pairs.where(likeness(F.col("a.sketch"), F.col("b.sketch")) > 0).count() == 0
+
+
+def test_the_latest_of_two_regenerations_stays(spark):
+    # Made up for the test: a conversation whose answer is regenerated twice, the second time after it went on.
+    log = [
+        (1, 0, 1, "message", "user", "Hi"), (1, 1, 2, "message", "assistant", "one"), (1, 1, 4, "regenerate", "assistant", "two"),
+        (1, 2, 5, "message", "user", "And?"), (1, 1, 8, "regenerate", "assistant", "thr"), (1, 1, 9, "delta", "assistant", "ee"),
+    ]
+    got = fold_messages(spark.createDataFrame(log, "conv_id long, turn int, seq int, kind string, role string, text string"))
+    assert [(r.role, r.text) for r in got.orderBy("position").collect()] == [("user", "Hi"), ("assistant", "three")]

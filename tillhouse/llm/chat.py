@@ -38,11 +38,11 @@ def fold_messages(events: DataFrame) -> DataFrame:
     log = events.select(
         "conv_id", "turn", "seq", F.coalesce("kind", F.lit("message")).alias("kind"), "role", F.coalesce("text", F.lit("")).alias("text")
     )
-    # An event is gone if a later replacement hit its turn or an earlier one.
+    # An event is gone if a later replacement hit its turn or an earlier one. Of several for one turn the latest counts.
     later = Window.partitionBy("conv_id").orderBy(F.desc("seq")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    replaced = F.when(F.col("kind").isin(*REPLACING), F.struct("turn", "seq"))
+    replaced = F.when(F.col("kind").isin(*REPLACING), F.struct("turn", (-F.col("seq")).alias("back")))
     log = log.withColumn("cut", F.min(replaced).over(later))
-    stands = F.col("cut").isNull() | (F.col("turn") < F.col("cut.turn")) | (F.col("cut.seq") == F.col("seq"))
+    stands = F.col("cut").isNull() | (F.col("turn") < F.col("cut.turn")) | (F.col("cut.back") == -F.col("seq"))
     order = Window.partitionBy("conv_id").orderBy("turn", "seq", "role", "text")
     opens = (F.col("kind") != "delta") | ~F.col("turn").eqNullSafe(F.lag("turn").over(order))
     return (
