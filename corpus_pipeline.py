@@ -6,10 +6,12 @@ the columns of ``documents``. The last stage returns packed pieces.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.language import UNKNOWN, fit_language, label_languages
+from tillhouse.llm.language import fit_language, label_languages
 from tillhouse.llm.near_copies import near_copies
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -21,16 +23,17 @@ def _rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("doc_id"), "text")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a language: null texts and texts without letters.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Keeps documents whose predicted language is ``wanted``, by default any that the model has learned.
 
+    Null texts and texts without letters have no language and are dropped.
     Where no document has a known language, none can be learned; texts with letters stay then too.
     """
     model = fit_language(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = label_languages(_rows(docs), model)
-    return found.where(F.col("lang") != UNKNOWN).select("doc_id.*")
+    return found.where(F.col("lang").isin(*(model.languages if wanted is None else wanted))).select("doc_id.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,11 +70,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages in a row over ``documents``; each result is stored and read again."""
+def run(spark: SparkSession, folder: str, languages: Collection[str] | None = None) -> DataFrame:
+    """All stages in a row over ``documents``; each result is stored and read again.
+
+    Only documents in ``languages`` go on, by default those in any learned language.
+    """
+    settings = {"language": {"wanted": languages}}
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, name)
-        stage(spark, docs, folder).write.parquet(path)
+        stage(spark, docs, folder, **settings.get(name, {})).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

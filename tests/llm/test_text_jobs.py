@@ -197,3 +197,11 @@ def test_the_latest_of_two_regenerations_stays(spark):
     ]
     got = fold_messages(spark.createDataFrame(log, "conv_id long, turn int, seq int, kind string, role string, text string"))
     assert [(r.role, r.text) for r in got.orderBy("position").collect()] == [("user", "Hi"), ("assistant", "three")]
+
+
+def test_only_wanted_languages_stay(spark):
+    # Made up for the test: two languages with letters of their own; some documents don't say theirs.
+    rows = [(i, " ".join(["abc cab bca", "xyz zyx yzx"][i % 2] for _ in range(5)), ["one", "two"][i % 2] if i < 40 else None) for i in range(50)]
+    docs = spark.createDataFrame([*rows, (50, "12 34", "one")], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "", wanted=["one"]).collect()) == list(range(0, 50, 2))
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == list(range(50))
