@@ -10,6 +10,7 @@ from tillhouse.llm.near_copies import near_copies
 from tillhouse.llm.nearest import top_k, usable
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.pieces import decode_texts, encode_texts
+from tillhouse.llm.resampling import resample
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.llm.url_rules import WEB_RULES, judge_urls, rules_table
 from tillhouse.llm.warc import read_archives, write_archives
@@ -95,3 +96,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.xxhash64("ids").alias("ids_hash"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn to resemble the benchmark's texts; every document with its score."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=25, min_words=20)
