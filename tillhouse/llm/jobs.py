@@ -14,6 +14,7 @@ from tillhouse.llm.resampling import resample
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.llm.url_rules import WEB_RULES, judge_urls, rules_table
 from tillhouse.llm.warc import read_archives, write_archives
+from tillhouse.llm.whole_packing import pack_whole_documents
 from tillhouse.session import scratch_path
 
 
@@ -101,3 +102,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A quarter of the documents of 20 words or more, drawn to resemble the benchmark's texts; every document with its score."""
     return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=25, min_words=20)
+
+
+def packed_whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies when packed into few sequences without being cut, with a checksum of its ids."""
+    pieces = pack_whole_documents(_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
