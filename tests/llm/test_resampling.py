@@ -7,10 +7,12 @@ import string
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.llm import resampling
+from tillhouse.llm.words import text_slices
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -57,6 +59,16 @@ def test_odd_texts_as_in_plain_python(spark, percent, min_words):
     assert _found(found) == _expected(docs, target, percent, min_words)
 
 
+def test_slices_of_a_batch_are_hashed_alike():
+    texts = [None if i % 7 == 0 else f"Ärger {'Wort ' * (i % 40)} {i} 日本" for i in range(2000)]
+    batch, hasher = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"]), resampling.FeatureHasher()
+    found = []
+    for part in text_slices(batch, most=3000):
+        words, pairs, cuts = hasher(part["text"])
+        found += [sorted([*words[a:b], *pairs[a:b][:-1]]) for a, b in zip(cuts, cuts[1:])]
+    assert found == [sorted(_features(t)[1]) for t in texts]
+
+
 def test_ties_go_to_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(resampling, "gumbel_noise", lambda doc_id, seed: F.lit(0))
     docs = spark.createDataFrame([(i, "same words here") for i in [5, -3, 9, 2**62, 7, -(2**62), None]], "doc_id long, text string")

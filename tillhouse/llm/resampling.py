@@ -26,8 +26,8 @@ from tillhouse.session import scratch_path
 
 BUCKETS = 10_000
 MIN_WORDS = 20
-# Everything in ASCII but digits and lower-case letters.
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Everything in ASCII but digits and letters.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _CUTS = 15
 _LONGEST = 255
 
@@ -51,13 +51,13 @@ class FeatureHasher:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bucket of each word, that of the pair it begins (-1 after a text's last word), and where each text's words begin."""
-        split = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")), _BETWEEN_WORDS)
+        split = pc.split_pattern_regex(texts.cast(pa.large_string()).fill_null(""), _BETWEEN_WORDS)
         flat = split.flatten()
         real = pc.greater(pc.binary_length(flat), 0)
         before = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))
         cuts = before[split.offsets.to_numpy() - split.offsets[0].as_py()]
         coded = flat.filter(real).dictionary_encode()
-        words = [w.encode() for w in coded.dictionary.to_pylist()]
+        words = [w.encode().lower() for w in coded.dictionary.to_pylist()]  # of bytes, this lowers A to Z only
         own = np.array([zlib.crc32(w) for w in words], np.uint32)
         spaced = np.array([zlib.crc32(b" ", zlib.crc32(w)) for w in words], np.uint32)
         sizes = np.array([len(w) for w in words], np.int64)
