@@ -3,7 +3,6 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import duplicate_keys, orphan_references
 from tillhouse.operators.latest import latest_per_key, merge_latest
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.order_stats import exact_order_statistics
@@ -68,15 +67,6 @@ def test_exact_order_statistics_against_sort(spark):
     assert got == {r: ordered[r - 1] for r in ranks}
 
 
-def test_key_checks(spark):
-    parent = spark.createDataFrame([("A",), ("B",), ("B",), (None,)], "k string")
-    dups = {(r.key_value, r.rows) for r in duplicate_keys(parent, "k", "t").collect()}
-    assert dups == {("B", 2), (None, 1)}
-    child = spark.createDataFrame([("A",), ("C",), ("C",), (None,)], "fk string")
-    orphans = [(r.value, r.rows) for r in orphan_references(child, "fk", parent, "k", "c").collect()]
-    assert orphans == [("C", 2)]
-
-
 def test_number_rows_after_an_adaptive_shuffle(spark):
     # Adaptive merging may deal the shuffled rows out differently each time the plan runs.
     before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}

@@ -11,10 +11,11 @@ first.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import baskets, customers, dimensions, estimates, facts, forecast, kpis, lineage, overlap, quality, staging, wide
+from tillhouse.plans import baskets, cleaned, customers, dimensions, estimates, facts, forecast, kpis, lineage, overlap, quality, staging, wide
 from tillhouse.sources import extract, landing
 
 
@@ -25,17 +26,20 @@ class Load:
     listing: DataFrame
     files: DataFrame
     rows: DataFrame
+    extract_path: str
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        """The lines cleaned, read from the table that all jobs over this input share."""
+        return cleaned.cleaned_lines(self.rows, cleaned.input_key(self.rows.sparkSession, self.extract_path, self.files))
 
     @property
     def staged(self) -> DataFrame:
-        """Typed staging of the lines.
+        return staging.staged_lines(self.cleaned)
 
-        When the lines were small enough to be spread and cached, staging is
-        cached too, so jobs that read it several times (the warehouse checks,
-        the wide table) clean each line once; large inputs are never cached.
-        """
-        staged = staging.stage_sales(self.rows)
-        return staged.cache() if self.rows.is_cached else staged
+    @property
+    def rejects(self) -> DataFrame:
+        return staging.rejected_lines(self.cleaned)
 
 
 def open_load(spark: SparkSession, folder: str, check_columns: bool = True) -> Load:
@@ -45,7 +49,7 @@ def open_load(spark: SparkSession, folder: str, check_columns: bool = True) -> L
     if check_columns:
         landing.require_columns(listing)
     rows = extract.rows_of_files(extract.read_raw(spark, folder), files, n)
-    return Load(listing, files, rows)
+    return Load(listing, files, rows, extract.extract_path(folder))
 
 
 def _model(spark: SparkSession, folder: str):
@@ -83,11 +87,11 @@ def stage_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.sales_rejects(open_load(spark, folder).rows)
+    return open_load(spark, folder).rejects
 
 
 def sample_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.sample_rejects(staging.sales_rejects(open_load(spark, folder).rows))
+    return staging.sample_rejects(open_load(spark, folder).rejects)
 
 
 def order_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,11 +99,11 @@ def order_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.duplicate_sales_rows(open_load(spark, folder, check_columns=False).rows)
+    return staging.duplicate_sales_rows(extract.spread(open_load(spark, folder, check_columns=False).rows))
 
 
 def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.column_quality_profile(open_load(spark, folder, check_columns=False).rows)
+    return staging.column_quality_profile(extract.spread(open_load(spark, folder, check_columns=False).rows))
 
 
 def key_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,12 +112,12 @@ def key_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def ambiguous_dates(spark: SparkSession, folder: str) -> DataFrame:
     load = open_load(spark, folder, check_columns=False)
-    return staging.ambiguous_dates(load.rows, load.files)
+    return staging.ambiguous_dates(extract.spread(load.rows), load.files)
 
 
 def file_lineage_summary(spark: SparkSession, folder: str) -> DataFrame:
     load = open_load(spark, folder)
-    return lineage.file_lineage_summary(load.files, load.rows)
+    return lineage.file_lineage_summary(load.files, load.cleaned)
 
 
 # The model.
@@ -346,7 +350,7 @@ def sales_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_double_counts(spark: SparkSession, folder: str) -> DataFrame:
     _, fact = _model(spark, folder)
-    legacy = facts.fact_rows(staging.stage_sales(extract.read_legacy(spark, folder)))
+    legacy = facts.fact_rows(staging.stage_sales(extract.spread(extract.read_legacy(spark, folder))))
     return overlap.double_counted_sales(fact, legacy)
 
 

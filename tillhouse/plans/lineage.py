@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.kpis import REVENUE_TYPE, revenue
-from tillhouse.plans.staging import STAGED_PREFIX, assess
 
 
-def file_lineage_summary(files: DataFrame, rows: DataFrame) -> DataFrame:
+def file_lineage_summary(files: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Per chosen file: rows read, staged, loaded and rejected, revenue and order-date span.
 
-    One pass over the assessed lines gives every count; chosen files without
+    One pass over the cleaned lines gives every count; chosen files without
     rows are kept with zeros.
     """
-    a = assess(rows)
-    in_fact = F.col("load_ok") & (F.size("fact_reasons") == 0)
-    rejected = ~F.col("load_ok") | (F.size("fact_reasons") > 0)
-    per_file = a.groupBy(F.col("SourceFile").alias("file_name")).agg(
+    in_fact, rejected = F.col("rejected").isNull(), F.col("rejected").isNotNull()
+    per_file = cleaned.groupBy(F.col("SourceFile").alias("file_name")).agg(
         F.count(F.lit(1)).alias("input_rows"),
-        F.count_if("load_ok").alias("staged_rows"),
+        F.count_if("staged").alias("staged_rows"),
         F.count_if(in_fact).alias("fact_rows"),
         F.count_if(rejected).alias("rejected_rows"),
-        F.sum(F.when(in_fact, F.col(STAGED_PREFIX + "TotalAmount"))).alias("revenue"),
-        F.min(F.when(in_fact, F.col(STAGED_PREFIX + "OrderDate"))).alias("first_order_date"),
-        F.max(F.when(in_fact, F.col(STAGED_PREFIX + "OrderDate"))).alias("last_order_date"),
+        F.sum(F.when(in_fact, F.col("TotalAmount"))).alias("revenue"),
+        F.min(F.when(in_fact, F.col("OrderDate"))).alias("first_order_date"),
+        F.max(F.when(in_fact, F.col("OrderDate"))).alias("last_order_date"),
     )
     counts = ["input_rows", "staged_rows", "fact_rows", "rejected_rows"]
     return files.select("file_name").join(per_file, "file_name", "left").select(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import duplicate_keys, null_counts, orphan_references, union_all
+from tillhouse.operators.keys import duplicate_keys, null_counts, orphan_references, value_counts
 from tillhouse.plans.dimensions import DIM_DATE_COLUMNS
 from tillhouse.session import scratch_path
 
@@ -28,60 +28,73 @@ class WarehouseCheckFailed(RuntimeError):
     """Key or null violations were found; no table was replaced."""
 
 
+PRIMARY_KEYS = {
+    "dim_date": "DateKey", "dim_loyalty_program": "LoyalityProgramID", "dim_customer": "CustomerID", "dim_product": "ProductID",
+    "dim_store": "StoreID", "fact_sales": "SalesID",
+}
+REFERENCES = {
+    ("fact_sales", "DateKey"): ("dim_date", "DateKey"),
+    ("fact_sales", "StoreID"): ("dim_store", "StoreID"),
+    ("fact_sales", "CustomerID"): ("dim_customer", "CustomerID"),
+    ("fact_sales", "ProductID"): ("dim_product", "ProductID"),
+    ("fact_sales", "LoyalityProgramID"): ("dim_loyalty_program", "LoyalityProgramID"),
+    ("dim_customer", "LoyalityProgramID"): ("dim_loyalty_program", "LoyalityProgramID"),
+}
+REQUIRED = {
+    "dim_date": DIM_DATE_COLUMNS, "fact_sales": ["SalesID", "DateKey"],
+    **{t: [PRIMARY_KEYS[t]] for t in ("dim_loyalty_program", "dim_customer", "dim_product", "dim_store")},
+}
+
+
+def _counts(w: Warehouse, *places: tuple[str, str]) -> DataFrame:
+    """The value counts of these columns, from one scan of each table."""
+    columns: dict[str, list[str]] = {}
+    for table, column in dict.fromkeys(places):
+        columns.setdefault(table, []).append(column)
+    return value_counts(vars(w), columns)
+
+
+def _required() -> list[tuple[str, str]]:
+    return [(t, c) for t, columns in REQUIRED.items() for c in columns]
+
+
 def check_primary_keys(w: Warehouse) -> DataFrame:
     """Null or repeated keys in the six tables; a correct build returns no rows."""
-    return union_all([
-        duplicate_keys(w.dim_date, "DateKey", "dim_date"),
-        duplicate_keys(w.dim_loyalty_program, "LoyalityProgramID", "dim_loyalty_program"),
-        duplicate_keys(w.dim_customer, "CustomerID", "dim_customer"),
-        duplicate_keys(w.dim_product, "ProductID", "dim_product"),
-        duplicate_keys(w.dim_store, "StoreID", "dim_store"),
-        duplicate_keys(w.fact_sales, "SalesID", "fact_sales"),
-    ])
+    return duplicate_keys(_counts(w, *PRIMARY_KEYS.items()), PRIMARY_KEYS)
 
 
 def check_foreign_keys(w: Warehouse) -> DataFrame:
     """References to no dimension row; null references are allowed."""
-    f = w.fact_sales
-    return union_all([
-        orphan_references(f, "DateKey", w.dim_date, "DateKey", "fact_sales"),
-        orphan_references(f, "StoreID", w.dim_store, "StoreID", "fact_sales"),
-        orphan_references(f, "CustomerID", w.dim_customer, "CustomerID", "fact_sales"),
-        orphan_references(f, "ProductID", w.dim_product, "ProductID", "fact_sales"),
-        orphan_references(f, "LoyalityProgramID", w.dim_loyalty_program, "LoyalityProgramID", "fact_sales"),
-        orphan_references(w.dim_customer, "LoyalityProgramID", w.dim_loyalty_program, "LoyalityProgramID", "dim_customer"),
-    ])
+    return orphan_references(_counts(w, *REFERENCES, *REFERENCES.values()), REFERENCES)
 
 
 def check_not_null(w: Warehouse) -> DataFrame:
     """Null counts of the sixteen required columns; all are 0 in a correct build."""
-    return union_all([
-        null_counts(w.dim_date, DIM_DATE_COLUMNS, "dim_date"),
-        null_counts(w.fact_sales, ["SalesID", "DateKey"], "fact_sales"),
-        null_counts(w.dim_loyalty_program, ["LoyalityProgramID"], "dim_loyalty_program"),
-        null_counts(w.dim_customer, ["CustomerID"], "dim_customer"),
-        null_counts(w.dim_product, ["ProductID"], "dim_product"),
-        null_counts(w.dim_store, ["StoreID"], "dim_store"),
-    ])
+    return null_counts(_counts(w, *_required()), REQUIRED)
 
 
 def require_clean(w: Warehouse) -> None:
-    """Fail when any key or null check finds rows, with the first of them and the table that holds them all."""
+    """Fail when any key or null check finds rows, with the first of them and the table that holds them all.
+
+    Each table is scanned once for all checks; the counts and what they show to be wrong are kept as tables.
+    """
     problems = []
 
-    def stored(found: DataFrame, name: str) -> tuple[list, str]:
+    def stored(found: DataFrame, name: str) -> tuple[DataFrame, str]:
         path = scratch_path(found.sparkSession, name)
         found.write.parquet(path)
-        return found.sparkSession.read.parquet(path).limit(10).collect(), path
+        return found.sparkSession.read.parquet(path), path
 
-    pk, path = stored(check_primary_keys(w), "key-violations")
-    if pk:
+    counts = _counts(w, *PRIMARY_KEYS.items(), *REFERENCES, *REFERENCES.values(), *_required())
+    sound = (F.col("table_name") == "fact_sales") & (F.col("column_name") == "SalesID") & (F.col("rows") == 1) & F.col("value").isNotNull()
+    counts, _ = stored(counts.where(~sound), "key-counts")  # nothing refers to a SalesID, so those held once are done with
+    found, path = stored(duplicate_keys(counts, PRIMARY_KEYS), "key-violations")
+    if pk := found.limit(10).collect():
         problems.append("repeated or null keys: " + ", ".join(f"{r.table_name}={r.key_value} x{r.rows}" for r in pk) + f" (all: {path})")
-    fk, path = stored(check_foreign_keys(w), "reference-violations")
-    if fk:
+    found, path = stored(orphan_references(counts, REFERENCES), "reference-violations")
+    if fk := found.limit(10).collect():
         problems.append("orphan references: " + ", ".join(f"{r.child_table}.{r.child_column}={r.value} x{r.rows}" for r in fk) + f" (all: {path})")
-    nn = check_not_null(w).where(F.col("nulls") > 0).collect()
-    if nn:
+    if nn := null_counts(counts, REQUIRED).where(F.col("nulls") > 0).collect():
         problems.append("nulls: " + ", ".join(f"{r.table_name}.{r.column_name} x{r.nulls}" for r in nn))
     if problems:
         raise WarehouseCheckFailed("; ".join(problems))

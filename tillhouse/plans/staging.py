@@ -97,6 +97,27 @@ def sales_rejects(rows: DataFrame) -> DataFrame:
     return a.where(F.size(reasons) > 0).select(*schema.EXTRACT_COLUMNS, reasons.alias("reasons"))
 
 
+def clean_lines(rows: DataFrame) -> DataFrame:
+    """Every line cleaned once, for staging and rejects alike.
+
+    One row per line: the 40 staged columns, ``staged`` (no load reason) and ``rejected``, which holds the line as delivered and its
+    reasons and is null for lines that reach the fact.
+    """
+    reasons = F.array_sort(F.array_union(F.col("load_reasons"), F.col("fact_reasons")))
+    rejected = F.when(F.size(reasons) > 0, F.struct(*schema.EXTRACT_COLUMNS, reasons.alias("reasons")))
+    return assess(rows).select(*_staged_columns(), F.col("load_ok").alias("staged"), rejected.alias("rejected"))
+
+
+def staged_lines(cleaned: DataFrame) -> DataFrame:
+    """The typed staging table, read from cleaned lines."""
+    return cleaned.where("staged").select(*schema.EXTRACT_COLUMNS)
+
+
+def rejected_lines(cleaned: DataFrame) -> DataFrame:
+    """The rows of :func:`sales_rejects`, read from cleaned lines."""
+    return cleaned.where("rejected is not null").select("rejected.*")
+
+
 def has_load_reason(reasons: Column) -> Column:
     return F.exists(reasons, lambda r: r.rlike(LOAD_REASON_PATTERN))
 

@@ -9,7 +9,9 @@ table is read from it, so the extract is cleaned once.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +52,21 @@ def build_warehouse(spark: SparkSession, listing: DataFrame, raw: DataFrame, roo
     return _build(spark, rows, root)
 
 
+def _stage(rows: DataFrame, path: Callable[[str], str]) -> tuple[DataFrame, DataFrame]:
+    """Writes staging and rejects from lines that are cleaned once."""
+    cleaned = staging.clean_lines(extract.spread(rows)).persist(StorageLevel.DISK_ONLY)
+    staged = storage.write_table(staging.staged_lines(cleaned), path("stage_sales"))
+    rejects = storage.write_table(staging.rejected_lines(cleaned), path("sales_rejects"))
+    cleaned.unpersist()
+    return staged, rejects
+
+
 def _build(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     build_id = storage.new_build_id()
     def path(t: str) -> str:
         return storage.build_path(root, build_id, t)
 
-    staged = storage.write_table(staging.stage_sales(rows), path("stage_sales"))
-    rejects = storage.write_table(staging.sales_rejects(rows), path("sales_rejects"))
+    staged, rejects = _stage(rows, path)
     dim_date = storage.write_table(dimensions.dim_date(staged), path("dim_date"))
     loyalty = dimensions.dim_loyalty_program(staged)
     loyalty_t = storage.write_table(loyalty, path("dim_loyalty_program"))
@@ -120,8 +130,7 @@ def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root
     if n_new == 0:
         return new_files.select("file_name", *[F.lit(0).cast("long").alias(c) for c in FILE_COUNTS])
     rows = extract.rows_of_files(raw, new_files, n_new)
-    staged = storage.write_table(staging.stage_sales(rows), path("stage_sales"))
-    rejects = storage.write_table(staging.sales_rejects(rows), path("sales_rejects"))
+    staged, rejects = _stage(rows, path)
 
     known_days = published("dim_date")
     dates = known_days.select(F.col("FullDate").alias("OrderDate")).unionByName(staged.select("OrderDate"))
@@ -140,13 +149,13 @@ def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root
     for table in ("stage_sales", "sales_rejects", "dim_date", "loaded_files"):
         parts[table] = tables[table] + parts[table]
     parts["fact_sales"] = tables["fact_sales"]
-    new_fact = facts.fact_rows(staged, keep_order_date=False)
+    top = published("fact_sales").agg(F.max("SalesID")).first()[0] or 0
+    new_fact = number_rows(facts.fact_rows(staged, keep_order_date=False), "SalesID", start=top + 1).select(*schema.FACT_COLUMNS)
     if not new_fact.isEmpty():
-        top = published("fact_sales").agg(F.max("SalesID")).first()[0] or 0
-        storage.write_fact(number_rows(new_fact, "SalesID", start=top + 1).select(*schema.FACT_COLUMNS), path("fact_sales"))
-        fact = spark.read.parquet(path("fact_sales"))
-        quality.require_clean(quality.Warehouse(extended("dim_date", days), programs, dims["dim_customer"], dims["dim_product"], dims["dim_store"], fact))
+        storage.write_fact(new_fact, path("fact_sales"))
+        new_fact = spark.read.parquet(path("fact_sales"))
         parts["fact_sales"] = [*tables["fact_sales"], storage.part_name(build_id, "fact_sales")]
+    quality.require_clean(quality.Warehouse(extended("dim_date", days), programs, dims["dim_customer"], dims["dim_product"], dims["dim_store"], new_fact))
     storage.publish(spark, root, parts)
 
     counts = new_files

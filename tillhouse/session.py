@@ -29,6 +29,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder for tables that other sessions can find again: the one the cluster names, else this session's own."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows computed once and kept in the shared checkpoint folder.
 

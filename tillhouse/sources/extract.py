@@ -28,9 +28,13 @@ def read_listing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{LISTING_TABLE}.parquet")
 
 
+def extract_path(folder: str) -> str:
+    return f"{folder}/{EXTRACT_TABLE}.parquet"
+
+
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered lines, 40 text columns in contract order."""
-    return spark.read.parquet(f"{folder}/{EXTRACT_TABLE}.parquet").select(*schema.EXTRACT_COLUMNS)
+    return spark.read.parquet(extract_path(folder)).select(*schema.EXTRACT_COLUMNS)
 
 
 def read_legacy(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,39 +47,14 @@ def read_raw_spread(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_raw(spark, folder))
 
 
-# Inputs at most this large (scan splits times the split size) are spread over
-# all task slots and cached; larger inputs already scan in enough splits.
-SPREAD_LIMIT_BYTES = 2 * 1024**3
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small extract over all task slots before it is cleaned.
-
-    Cleaning is per line and costly (dozens of string operations per line), so
-    a small extract stored in few row groups would otherwise be cleaned by one
-    or two scan tasks: the optimizer pushes the staging filters down into the
-    scan, past any repartition.  An input with fewer splits than task slots,
-    and a proven small size (splits times the split size limit), is therefore
-    repartitioned round-robin and cached; the cached relation is a leaf the
-    optimizer cannot push filters through, and queries over the same input
-    share it.  Large extracts already scan in many splits and are returned
-    unchanged, with no shuffle and nothing cached.
-    """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728"))
-    if parts < slots and parts * split_bytes <= SPREAD_LIMIT_BYTES:
-        return df.repartition(slots).cache()
-    return df
-
+    """Deal an extract stored in fewer splits than there are task slots out to all slots before it is cleaned.
 
-def _bytes(text: str) -> int:
-    units = {"k": 1024, "m": 1024**2, "g": 1024**3, "t": 1024**4}
-    t = text.strip().lower().rstrip("b")
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
+    Cleaning is per line and costly, so it should not be left to the one or two tasks that read a few large row groups.  An extract
+    with at least as many splits is returned as it is, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 def rows_of_files(raw: DataFrame, files: DataFrame, n_files: int | None = None) -> DataFrame:
@@ -89,7 +68,7 @@ def rows_of_files(raw: DataFrame, files: DataFrame, n_files: int | None = None)
         n_files = names.count()
     if n_files <= BROADCAST_FILE_LIMIT:
         names = F.broadcast(names)
-    return spread(raw.join(names, "SourceFile", "left_semi").select(*schema.EXTRACT_COLUMNS))
+    return raw.join(names, "SourceFile", "left_semi").select(*schema.EXTRACT_COLUMNS)
 
 
 def chosen_rows(listing: DataFrame, raw: DataFrame) -> DataFrame:
