@@ -44,6 +44,11 @@ def part_name(build_id: str, table: str) -> str:
     return f"{BUILDS}/{build_id}/{table}"
 
 
+def build_of(part: str) -> str:
+    """The build that wrote a table folder."""
+    return part.split("/")[1]
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write (replacing) a Parquet table and return it read back."""
     df.write.mode("overwrite").parquet(path)
@@ -95,7 +100,11 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
     return tables
 
 
+def read_parts(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:
+    """The rows of these folders of one table."""
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{root.rstrip('/')}/{part}") for part in parts])
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A table of the published warehouse."""
-    parts = [spark.read.parquet(f"{root.rstrip('/')}/{part}") for part in published_tables(spark, root)[table]]
-    return reduce(DataFrame.unionByName, parts)
+    return read_parts(spark, root, published_tables(spark, root)[table])

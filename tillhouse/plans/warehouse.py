@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schema
+from tillhouse.functions.text import blank_to_null
 from tillhouse.operators import storage
 from tillhouse.operators.latest import merge_latest
 from tillhouse.operators.numbering import number_rows
@@ -33,13 +34,13 @@ STATE_TABLES = {
 }
 
 
-def _state_name(dim: str) -> str:
+def state_name(dim: str) -> str:
     return f"{dim}_state"
 
 
 TABLES = [
     "stage_sales", "sales_rejects", "dim_date", "dim_loyalty_program", "fact_sales", "loaded_files",
-    *STATE_TABLES, *map(_state_name, STATE_TABLES),
+    *STATE_TABLES, *map(state_name, STATE_TABLES),
 ]
 
 
@@ -79,7 +80,7 @@ def _build(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     dims = {}
     for name, state in states.items():
         key, attrs = STATE_TABLES[name]
-        written = storage.write_table(state, path(_state_name(name)))
+        written = storage.write_table(state, path(state_name(name)))
         dims[name] = storage.write_table(written.select(key, *attrs), path(name))
     storage.write_fact(facts.fact_sales(staged), path("fact_sales"))
     fact = spark.read.parquet(path("fact_sales"))
@@ -141,7 +142,7 @@ def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root
     loyalty.unpersist()
     dims = {}
     for name, (key, attrs) in STATE_TABLES.items():
-        state = storage.write_table(upsert_dimension(published(_state_name(name)), staged, name), path(_state_name(name)))
+        state = storage.write_table(upsert_dimension(published(state_name(name)), staged, name), path(state_name(name)))
         dims[name] = storage.write_table(state.select(key, *attrs), path(name))
 
     tables = storage.published_tables(spark, root)
@@ -165,13 +166,15 @@ def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root
     return counts.select("file_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in FILE_COUNTS])
 
 
+def dimension_rows(staged: DataFrame, dim: str) -> DataFrame:
+    """The staged lines that count for a dimension, as it stores their values."""
+    rows = staged.where(F.col(STATE_TABLES[dim][0]) != "")
+    return rows.withColumn("LoyalityProgramID", blank_to_null(F.col("LoyalityProgramID"))) if dim == "dim_customer" else rows
+
+
 def upsert_dimension(state: DataFrame, batch: DataFrame, dim: str) -> DataFrame:
     """Merge newly staged lines into a dimension's state (winner order columns kept)."""
-    key, attrs = STATE_TABLES[dim]
-    rows = batch.where(F.col(key) != "")
-    if dim == "dim_customer":
-        rows = rows.withColumn("LoyalityProgramID", F.when(F.col("LoyalityProgramID") != "", F.col("LoyalityProgramID")))
-    return merge_latest(state, rows, key, attrs)
+    return merge_latest(state, dimension_rows(batch, dim), *STATE_TABLES[dim])
 
 
 def write_dimension(merged_state: DataFrame, dim: str, state_path: str, table_path: str) -> DataFrame:
