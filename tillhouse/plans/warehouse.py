@@ -22,6 +22,7 @@ from tillhouse.operators.latest import merge_latest
 from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import dimensions, facts, quality, staging
 from tillhouse.sources import extract, landing
+from tillhouse.sources.deliveries import read_extract_folder
 
 FILE_COUNTS = ["staged_rows", "fact_rows", "rejected_rows"]
 
@@ -53,6 +54,11 @@ def build_warehouse(spark: SparkSession, listing: DataFrame, raw: DataFrame, roo
     return _build(spark, rows, root)
 
 
+def build_from_folder(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Build and publish the warehouse from a landing folder of delivered CSV files of any size; returns the validation counts."""
+    return _build(spark, read_extract_folder(spark, path), root)
+
+
 def _stage(rows: DataFrame, path: Callable[[str], str]) -> tuple[DataFrame, DataFrame]:
     """Writes staging and rejects from lines that are cleaned once."""
     cleaned = staging.clean_lines(extract.spread(rows)).persist(StorageLevel.DISK_ONLY)
