@@ -1,6 +1,7 @@
 """Search, archives, url rules, chat formatting and fingerprints on small rows built here."""
 
 import hashlib
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -57,6 +58,26 @@ def test_archives_in_tiny_splits_with_false_magic(spark, tmp_path, monkeypatch):
     assert got == {f"<urn:page:{i}>": (len(f"{i}") * 50 + 3) * (i % 7) for i in range(60)}
 
 
+def test_magic_in_the_headers_of_members(spark, tmp_path):
+    # Made-up archives by other writers: the time stamp and the file name in a member's header hold the gzip magic.
+    def member(i, time, name):
+        record = _record(i, "u", "0", None, "x" * i)
+        packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+        head = MAGIC + (b"\x08" if name else b"\x00") + time + b"\x00\x03" + (name + b"\x00" if name else b"")
+        return head + packer.compress(record) + packer.flush() + zlib.crc32(record).to_bytes(4, "little") + len(record).to_bytes(4, "little")
+
+    kinds = [(MAGIC + b"\x01", b""), (b"\x01" + MAGIC, MAGIC + b"a" + MAGIC * 2), (bytes(4), b"name" + MAGIC), (bytes(4), b"")]
+    (tmp_path / "a.warcs").write_bytes(b"".join(member(i, *kinds[i % 4]) for i in range(80)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in (before, "300"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            got = {r.record_id: r.payload_length for r in read_archives(spark, str(tmp_path)).collect()}
+            assert got == {f"<urn:page:{i}>": i for i in range(80)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_innermost_rule_wins(spark):
     rules = rules_table(spark, [("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x/y", "allow"), ("org", "/x/", "block")])
     urls = {

@@ -2,7 +2,7 @@
 
 The reader hands archives to Spark's text source with the gzip magic as line separator. Each task then scans its own
 byte range for the magic, wherever the range was cut, and owns the members that start inside it. The magic can also
-occur inside compressed data: a piece counts as the start of a member only if its header decodes to a WARC record, and
+occur inside a member's header or data: a piece counts as the start of a member only if it decodes to a WARC record, and
 what a task can't complete from its own range is put together afterwards, by file and position.
 
 Names must not end in ``.gz``, or Spark would unpack whole files in one task before this code sees them.
@@ -25,6 +25,7 @@ MAGIC = b"\x1f\x8b\x08"
 REVISIT_BYTES = 1000
 LEVEL = 2
 _HEAD = b"\x1f\x8b\x08\x00\x00\x00\x00\x00\x00\xff"
+_START = b"WARC/"
 _EMPTY_MEMBER = _HEAD + zlib.compress(b"", wbits=-15) + bytes(8)
 _PLAIN = "".join(map(chr, range(0x21, 0x7F)))  # a url keeps all printable ASCII as it is
 _FIELDS = {
@@ -107,7 +108,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = REVISIT_BYTES
 def _parse(record: bytes) -> dict | None:
     """The fields of a record; null for what isn't a whole record."""
     head, found, rest = record.partition(b"\r\n\r\n")
-    if not record.startswith(b"WARC/") or not found:
+    if not record.startswith(_START) or not found:
         return None
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
     payload = rest[: int(fields.get("Content-Length", len(rest)))]
@@ -124,30 +125,40 @@ def _parse(record: bytes) -> dict | None:
 
 
 class _Members:
-    """Puts gzip members together from the pieces between magics; yields records, or pieces it can't place."""
+    """Puts gzip members together from the pieces that follow each magic."""
 
     def __init__(self):
         self.unpacker, self.text, self.pieces = None, b"", []
 
-    def add(self, piece: bytes) -> dict | None | bool:
-        """A record; None for a piece that was taken in; False for one that belongs to no member begun here."""
-        if self.unpacker is None or not self._take(piece):
+    def add(self, piece: bytes, place: int = 0) -> tuple[dict | None, list[tuple[int, bytes]]]:
+        """A record, if the piece completes one, and the places and pieces that turn out to belong to no member begun here.
+
+        A magic can also occur by chance in a member's header or data. So a piece that decodes to nothing yet is kept until more
+        of its text shows whether a record begins with it.
+        """
+        refused = []
+        if self.unpacker is None or not self._take(piece, place):
+            if not self.text.startswith(_START):
+                refused = self.pieces
             self.unpacker, self.text, self.pieces = zlib.decompressobj(31), b"", []
-            if not self._take(piece) or not (self.text.startswith(b"WARC/") or self.unpacker.eof and not self.text):
+            if not self._take(piece, place):
                 self.unpacker = None
-                return False
+                return None, [*refused, (place, piece)]
         if not self.unpacker.eof:
-            return None
-        self.unpacker = None
-        return _parse(self.text)
+            return None, refused
+        text, self.unpacker, self.text, self.pieces = self.text, None, b"", []
+        return _parse(text), refused
 
-    def _take(self, piece: bytes) -> bool:
+    def _take(self, piece: bytes, place: int) -> bool:
         try:
-            self.text += self.unpacker.decompress(MAGIC + piece)
-            self.pieces.append(piece)
-            return True
+            text = self.text + self.unpacker.decompress(MAGIC + piece)
         except zlib.error:
             return False
+        if not text.startswith(_START) and not _START.startswith(text):
+            return False
+        self.text = text
+        self.pieces.append((place, piece))
+        return True
 
 
 def _rows(rows: list[dict], fields: dict[str, str]) -> pa.RecordBatch:
@@ -168,8 +179,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members, at, out = _Members(), None, []
 
-        def unplaced(pieces: list[bytes], place: int) -> None:
-            out.extend({"file": at[0], "block": at[1], "place": place + i, "piece": p} for i, p in enumerate(pieces))
+        def unplaced(pieces: list[tuple[int, bytes]]) -> None:
+            out.extend({"file": at[0], "block": at[1], "place": i, "piece": p} for i, p in pieces)
 
         place = 0
         for batch in batches:
@@ -177,19 +188,20 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 file, block, piece = (c[i].as_py() for c in batch.columns)
                 if (file, block) != at:
                     if members.unpacker:
-                        unplaced(members.pieces, place - len(members.pieces))
+                        unplaced(members.pieces)
                     members, at, place = _Members(), (file, block), 0
-                record = members.add(piece)
                 place += 1
-                if record is False and piece:
-                    unplaced([piece], place - 1)
-                elif record:
+                if block == 0 and place == 1:  # what comes before a file's first magic
+                    continue
+                record, refused = members.add(piece, place)
+                unplaced(refused)
+                if record:
                     out.append({k: record[k] for k in fields})
                 if len(out) >= 1000:
                     yield _rows(out, both)
                     out.clear()
         if members.unpacker:
-            unplaced(members.pieces, place - len(members.pieces))
+            unplaced(members.pieces)
         yield _rows(out, both)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +210,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
             for i in range(batch.num_rows):
                 file, piece = batch["file"][i].as_py(), batch["piece"][i].as_py()
                 members, last = (members if file == last else _Members()), file
-                if record := members.add(piece):
+                if record := members.add(piece)[0]:
                     yield _rows([{k: record[k] for k in fields}], fields)
 
     lines = spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
