@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillhouse.llm.chat import digest_conversations, fold_messages, format_conversations, read_turns
-from tillhouse.llm.fingerprints import containment, fingerprint, likeness, sketch
+from tillhouse.llm.fingerprints import containment, fingerprint, likeness, merged, sketch
 from tillhouse.llm.nearest import top_k, usable
 from tillhouse.llm.url_rules import judge_urls, rules_table
 from tillhouse.llm.warc import MAGIC, _member, _record, read_archives, write_archives
@@ -120,3 +120,15 @@ def test_sketches_estimate_shared_shingles(spark):
     got = table.select(likeness(F.col("a"), F.col("b")), containment(F.col("b"), F.col("a")), fingerprint(F.col("a")) == fingerprint(F.col("b"))).collect()
     assert abs(got[0][0] - 0.5) < 0.06 and got[0][1] == 1.0 and not got[0][2]
     assert [(r[0], r[2]) for r in got[1:]] == [(1.0, True), (1.0, True), (0.0, False), (0.0, False)]
+
+
+def test_merged_sketches_equal_the_sketch_of_all_shingles(spark):
+    rows = []
+    for n, m in ((10, 20), (200, 200), (250, 4), (2000, 30), (3, 900), (1500, 1500)):
+        a, b = [f"a{i % 700}" for i in range(n)], [f"{'a' if i % 3 else 'b'}{i}" for i in range(m)]
+        # Together with the shingles across the seam, both texts have those of the whole.
+        rows.append((*map(" ".join, (a, b, a[-4:] + b[:4], a + b)), n >= 5 and m >= 5))
+    names = ["a", "b", "seam", "whole"]
+    table = spark.createDataFrame([r[:4] for r in rows if r[4]], names).select(*[sketch(F.col(c)).alias(c) for c in names])
+    got = table.select(merged(merged(F.col("a"), F.col("b")), F.col("seam")).alias("merged"), "whole").collect()
+    assert len(got) == 4 and all(r.merged == r.whole for r in got) and {r.whole.scale for r in got} == {1, 8}

@@ -31,6 +31,12 @@ def _fraction(hashes: Column) -> Column:
     return F.filter(hashes, lambda h: h < F.lit(top))
 
 
+def _kept(hashes: Column) -> Column:
+    """The sketch of all distinct hashes of a text."""
+    few = F.size(hashes) <= KEEP_ALL
+    return F.struct(F.when(few, 1).otherwise(SCALE).alias("scale"), F.array_sort(F.when(few, hashes).otherwise(_fraction(hashes))).alias("hashes"))
+
+
 def sketch(text: Column) -> Column:
     """A struct of ``scale`` (1 if all hashes are kept, else ``SCALE``) and ``hashes``, sorted and distinct.
 
@@ -44,16 +50,9 @@ def sketch(text: Column) -> Column:
         last = F.greatest(F.size(h) - WORDS, F.lit(0))
         return F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(WORDS)))))
 
-    def kept(all_hashes: Column) -> Column:
-        few = F.size(all_hashes) <= KEEP_ALL
-        return F.struct(
-            F.when(few, 1).otherwise(SCALE).alias("scale"),
-            F.array_sort(F.when(few, all_hashes).otherwise(_fraction(all_hashes))).alias("hashes"),
-        )
-
     some = F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACE)) != ""
     none = F.struct(F.lit(1).alias("scale"), F.array().cast("array<bigint>").alias("hashes"))
-    return F.when(some, _let(_let(hashed, shingles), kept)).otherwise(none)
+    return F.when(some, _let(_let(hashed, shingles), _kept)).otherwise(none)
 
 
 def fingerprint(of: Column) -> Column:
@@ -79,3 +78,10 @@ def likeness(a: Column, b: Column) -> Column:
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of the shingles of ``a`` that ``b`` has too; null if ``a`` has none to compare."""
     return _let(_cut(a, b), lambda own: F.try_divide(F.size(F.array_intersect(own, _cut(b, a))), F.size(own)))
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The sketch of the shingles of both texts together, from their sketches alone."""
+    union = F.array_union(_cut(a, b), _cut(b, a))
+    thinned = F.struct(F.lit(SCALE).alias("scale"), F.array_sort(union).alias("hashes"))
+    return F.when(F.greatest(a["scale"], b["scale"]) == 1, _let(union, _kept)).otherwise(thinned)
