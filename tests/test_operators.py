@@ -1,6 +1,7 @@
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest_per_key, merge_latest
@@ -57,14 +58,26 @@ def test_dated_versions_value_returns(spark):
                    ("S1", "Ann", d(2020, 1, 9), None, True)]
 
 
-def test_exact_order_statistics_against_sort(spark):
+@pytest.mark.parametrize("accuracy, most", [(200, 20), (20, 1), (10_000, 10_000)])
+def test_exact_order_statistics_against_sort(spark, accuracy, most):
     random.seed(3)
     values = [Decimal(random.randint(0, 400)) / 4 for _ in range(3000)] + [Decimal(0)] * 1000
-    df = spark.createDataFrame([(v,) for v in values], "m decimal(18,2)")
-    ranks = [1, 800, 801, 2000, 3999, 4000]
-    got = exact_order_statistics(df, "m", ranks, len(values), accuracy=200)
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "m decimal(18,2)")
+    ranks = [0, 1, 800, 1001, 2000, 3999, 4000, 4001]
+    got = exact_order_statistics(df, "m", ranks, len(values), accuracy=accuracy, most=most)
     ordered = sorted(values)
-    assert got == {r: ordered[r - 1] for r in ranks}
+    assert got == {r: ordered[r - 1] for r in ranks[1:-1]}
+
+
+def test_order_statistics_collect_no_more_for_longer_columns(spark, monkeypatch):
+    frame, collected = type(spark.range(1)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    for n in (2_000, 200_000):
+        collected.clear()
+        values = spark.range(n).select((F.col("id") * 7919 % n).alias("v"))
+        assert exact_order_statistics(values, "v", [n // 5, n // 2], n, accuracy=400, most=100) == {n // 5: n // 5 - 1, n // 2: n // 2 - 1}
+        assert sum(map(len, collected)) <= 220
 
 
 def test_number_rows_after_an_adaptive_shuffle(spark):
