@@ -7,10 +7,11 @@ every table; readers use the latest.  A failed or interrupted build therefore
 never changes the tables readers see, and a re-run simply builds again.  A load
 that adds to a table lists its earlier folders and the new one.
 
-The fact is partitioned by ``Year`` and sorted by ``DateKey`` inside each
-partition, so Parquet min/max statistics skip row groups for date ranges;
-bloom filters on the store, customer and product IDs let point lookups skip
-row groups too.
+The fact is partitioned by ``Year``.  Inside a year, date, store, customer and
+product take turns in splitting the rows, so that each row group holds a part of
+the dates and a part of each kind of ID.  A read by any of the four then skips
+row groups: by their statistics for dates, by dictionaries and bloom filters for
+IDs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUILDS = "builds"
@@ -55,12 +56,33 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_CELL_BITS = 5
+
+
+def _turns(*cells: Column) -> Column:
+    """The bits of all cells in turn, the highest of each first."""
+    n = len(cells)
+    bits = [
+        F.shiftleft(F.shiftright(cell, bit).bitwiseAND(1), bit * n + n - 1 - i)
+        for bit in range(_CELL_BITS) for i, cell in enumerate(cells)
+    ]
+    return reduce(Column.__add__, bits)
+
+
+def access_order() -> Column:
+    """Where a fact row lies inside its year: near rows of about the same date whose IDs fall into the same cells."""
+    cells = 1 << _CELL_BITS
+    month, day = F.floor(F.col("DateKey") / 100) % 100 - 1, F.col("DateKey") % 100 - 1
+    date = F.floor((month * 31 + day) * cells / (12 * 31)).cast("int")
+    return _turns(date, *[F.pmod(F.xxhash64(c), F.lit(cells)).cast("int") for c in ID_BLOOM_COLUMNS])
+
+
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Write the fact partitioned by Year, sorted by DateKey, with ID bloom filters.
+    """Write the fact partitioned by Year, laid out for reads by date, store, customer or product.
 
-    Ranges go down to single lines, so a day that holds most of the sales is spread over several tasks and files.
+    Ranges go down to single lines, so a day, store or customer that holds most of the sales is spread over several tasks and files.
     """
-    order = ["Year", "DateKey", "StoreID", "SalesID"]
+    order = ["Year", access_order(), "DateKey", "SalesID"]
     writer = (
         fact.repartitionByRange(*order)
         .sortWithinPartitions(*order)
