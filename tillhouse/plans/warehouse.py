@@ -20,7 +20,7 @@ from tillhouse.functions.text import blank_to_null
 from tillhouse.operators import storage
 from tillhouse.operators.latest import merge_latest
 from tillhouse.operators.numbering import number_rows
-from tillhouse.plans import dimensions, facts, quality, staging
+from tillhouse.plans import dashboard, dimensions, facts, quality, staging
 from tillhouse.sources import extract, landing
 from tillhouse.sources.deliveries import read_extract_folder
 
@@ -163,7 +163,7 @@ def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root
         new_fact = spark.read.parquet(path("fact_sales"))
         parts["fact_sales"] = [*tables["fact_sales"], storage.part_name(build_id, "fact_sales")]
     quality.require_clean(quality.Warehouse(extended("dim_date", days), programs, dims["dim_customer"], dims["dim_product"], dims["dim_store"], new_fact))
-    storage.publish(spark, root, parts)
+    storage.publish(spark, root, parts | dashboard.renewed(spark, root, build_id, parts))
 
     counts = new_files
     for name, counted in zip(FILE_COUNTS, (staged, facts.fact_filter(staged), rejects)):
@@ -172,6 +172,13 @@ def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root
     return counts.select("file_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in FILE_COUNTS])
 
 
+def refresh_dashboard(spark: SparkSession, listing: DataFrame, raw: DataFrame, root: str) -> DataFrame:
+    """Load newly delivered files and bring the stored reports up to date; returns how each report changed."""
+    before = dashboard.read_reports(spark, root)
+    load_new_files(spark, listing, raw, root)
+    return dashboard.report_changes(before, dashboard.read_reports(spark, root))
+
+
 def dimension_rows(staged: DataFrame, dim: str) -> DataFrame:
     """The staged lines that count for a dimension, as it stores their values."""
     rows = staged.where(F.col(STATE_TABLES[dim][0]) != "")
