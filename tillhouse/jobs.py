@@ -289,6 +289,15 @@ def kpi_store_type_performance(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.kpi_store_type_performance(fact, dimensions.dim_store(staged))
 
 
+def kpi_manager_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.kpi_manager_performance(open_load(spark, folder).staged)
+
+
+def kpi_like_for_like(spark: SparkSession, folder: str) -> DataFrame:
+    staged, fact = _model(spark, folder)
+    return kpis.kpi_like_for_like(fact, dimensions.dim_date(staged))
+
+
 def kpi_top_products(spark: SparkSession, folder: str) -> DataFrame:
     staged, fact = _model(spark, folder)
     return kpis.kpi_top_products(fact, dimensions.dim_product(staged))

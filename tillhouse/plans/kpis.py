@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.functions.text import unicode_trim
+from tillhouse.plans.facts import fact_filter
 from tillhouse.session import stored
 
 REVENUE_TYPE = T.DecimalType(28, 2)
@@ -419,3 +421,37 @@ def loyalty_program_mismatch(fact: DataFrame, dim_customer: DataFrame) -> DataFr
             revenue("_r").alias("revenue"),
         )
     )
+
+
+def kpi_manager_performance(staged: DataFrame) -> DataFrame:
+    """Each store manager's sales while they ran a store, by the manager's name on the sale itself.
+
+    Case and surrounding white space of names don't count; sales that name nobody are under ''.
+    """
+    rows = fact_filter(staged).withColumn("manager", F.lower(unicode_trim(F.col("StoreManagerName"))))
+    return rows.groupBy("StoreID", "manager").agg(
+        F.min("OrderDate").alias("first_sale"),
+        F.max("OrderDate").alias("last_sale"),
+        F.count_distinct("OrderDate").alias("selling_days"),
+        revenue().alias("revenue"),
+        orders().alias("orders"),
+    ).withColumn("revenue_per_day", ratio(F.col("revenue"), F.col("selling_days")))
+
+
+def kpi_like_for_like(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Each calendar month's revenue of stores that also sold in the same month a year earlier, against that month; others apart."""
+    per_store = fact.groupBy("StoreID", "Year", F.month("OrderDate").alias("Month")).agg(revenue().alias("_r"))
+    year_before = per_store.select("StoreID", (F.col("Year") + 1).alias("Year"), "Month", F.col("_r").alias("_before"))
+    comparable = F.col("_before").isNotNull()
+    sales = per_store.join(year_before, ["StoreID", "Year", "Month"], "left").groupBy("Year", "Month").agg(
+        F.count_if(comparable).alias("comparable_stores"),
+        F.sum(F.when(comparable, F.col("_r"))).alias("comparable_revenue"),
+        F.sum("_before").alias("comparable_prev_revenue"),
+        F.sum(F.when(~comparable, F.col("_r"))).alias("other_revenue"),
+    )
+    return calendar_months(dim_date).join(sales, ["Year", "Month"], "left").select(
+        "Year", "Month", F.coalesce("comparable_stores", F.lit(0)).cast("long").alias("comparable_stores"),
+        _zero("comparable_revenue"), _zero("comparable_prev_revenue"),
+        ratio(F.col("comparable_revenue") - F.col("comparable_prev_revenue"), F.col("comparable_prev_revenue")).alias("like_for_like_pct"),
+        _zero("other_revenue"), "partial_month",
+    )
