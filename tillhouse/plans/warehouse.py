@@ -114,11 +114,38 @@ def rerun_warehouse(spark: SparkSession, listing: DataFrame, raw: DataFrame, roo
 def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root: str) -> DataFrame:
     """Load the chosen files that the published warehouse does not hold yet; returns one row per file.
 
+    The new lines are added as by :func:`add_lines`.  A second run finds no new file.
+    """
+    build_id = storage.new_build_id()
+    files = landing.select_extract_files(listing)
+    landing.require_extract_files(files)
+    landing.require_columns(listing)
+    loaded = storage.read_table(spark, root, "loaded_files")
+    new_files = storage.write_table(
+        files.join(loaded, "file_name", "left_anti").select("file_name"), storage.build_path(root, build_id, "loaded_files"))
+    n_new = new_files.count()
+    if n_new == 0:
+        return new_files.select("file_name", *[F.lit(0).cast("long").alias(c) for c in FILE_COUNTS])
+    staged, rejects = add_lines(spark, extract.rows_of_files(raw, new_files, n_new), root, build_id)
+    counts = new_files
+    for name, counted in zip(FILE_COUNTS, (staged, facts.fact_filter(staged), rejects)):
+        per_file = counted.groupBy(F.col("SourceFile").alias("file_name")).agg(F.count(F.lit(1)).alias(name))
+        counts = counts.join(per_file, "file_name", "left")
+    return counts.select("file_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in FILE_COUNTS])
+
+
+def add_lines(
+    spark: SparkSession, rows: DataFrame, root: str, build_id: str, keep_programs: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Add extract lines to a published warehouse; returns their staging and rejects.
+
     New staging, reject and fact rows and calendar days go to folders of their own beside the earlier ones; new SalesIDs continue
     after the largest.  Dimensions are merged with the new lines into new folders.  All tables change together when the load is
-    published, after its checks; a load that stops before that changes nothing.  A second run finds no new file.
+    published, after its checks; a load that stops before that changes nothing.  The names of the files that the lines come from
+    are expected in the build's ``loaded_files``.
+
+    A known loyalty program with other attributes in the new lines is an error, unless ``keep_programs`` says that it stays as it is.
     """
-    build_id = storage.new_build_id()
 
     def path(table: str) -> str:
         return storage.build_path(root, build_id, table)
@@ -126,24 +153,16 @@ def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root
     def published(table: str) -> DataFrame:
         return storage.read_table(spark, root, table)
 
-    def extended(table: str, rows: DataFrame) -> DataFrame:
-        return published(table).select(*rows.columns).unionByName(rows)
-
-    files = landing.select_extract_files(listing)
-    landing.require_extract_files(files)
-    landing.require_columns(listing)
-    new_files = storage.write_table(files.join(published("loaded_files"), "file_name", "left_anti").select("file_name"), path("loaded_files"))
-    n_new = new_files.count()
-    if n_new == 0:
-        return new_files.select("file_name", *[F.lit(0).cast("long").alias(c) for c in FILE_COUNTS])
-    rows = extract.rows_of_files(raw, new_files, n_new)
     staged, rejects = _stage(rows, path)
 
     known_days = published("dim_date")
     dates = known_days.select(F.col("FullDate").alias("OrderDate")).unionByName(staged.select("OrderDate"))
     days = dimensions.dim_date(dates).join(known_days, "DateKey", "left_anti").select(*known_days.columns)
     days = storage.write_table(days, path("dim_date"))
-    loyalty = dimensions.dim_loyalty_program(extended("dim_loyalty_program", staged.select(*schema.LOYALTY_COLUMNS)))
+    known_programs, tuples = published("dim_loyalty_program").select(*schema.LOYALTY_COLUMNS), staged.select(*schema.LOYALTY_COLUMNS)
+    if keep_programs:
+        tuples = tuples.join(known_programs.select("LoyalityProgramID"), "LoyalityProgramID", "left_anti")
+    loyalty = dimensions.dim_loyalty_program(known_programs.unionByName(tuples))
     programs = storage.write_table(loyalty, path("dim_loyalty_program"))
     loyalty.unpersist()
     dims = {}
@@ -162,14 +181,10 @@ def load_new_files(spark: SparkSession, listing: DataFrame, raw: DataFrame, root
         storage.write_fact(new_fact, path("fact_sales"))
         new_fact = spark.read.parquet(path("fact_sales"))
         parts["fact_sales"] = [*tables["fact_sales"], storage.part_name(build_id, "fact_sales")]
-    quality.require_clean(quality.Warehouse(extended("dim_date", days), programs, dims["dim_customer"], dims["dim_product"], dims["dim_store"], new_fact))
+    all_days = known_days.unionByName(days)
+    quality.require_clean(quality.Warehouse(all_days, programs, dims["dim_customer"], dims["dim_product"], dims["dim_store"], new_fact))
     storage.publish(spark, root, parts | dashboard.renewed(spark, root, build_id, parts))
-
-    counts = new_files
-    for name, counted in zip(FILE_COUNTS, (staged, facts.fact_filter(staged), rejects)):
-        per_file = counted.groupBy(F.col("SourceFile").alias("file_name")).agg(F.count(F.lit(1)).alias(name))
-        counts = counts.join(per_file, "file_name", "left")
-    return counts.select("file_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in FILE_COUNTS])
+    return staged, rejects
 
 
 def refresh_dashboard(spark: SparkSession, listing: DataFrame, raw: DataFrame, root: str) -> DataFrame:
