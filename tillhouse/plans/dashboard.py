@@ -6,6 +6,8 @@ tables and publishes both together, so readers never see reports of different st
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,7 @@ REPORTS = {
     kpis.kpi_loyalty_tier_revenue: ["dim_loyalty_program"],
     kpis.kpi_shipping_impact: ["dim_product"],
 }
+AT_ONCE = 4
 NAMES = [report.__name__ for report in REPORTS]
 
 
@@ -37,9 +40,13 @@ def write_reports(spark: SparkSession, root: str, build: str, tables: dict[str,
     """Writes all reports from the warehouse made of these table folders; returns the reports' own folders."""
     day = F.to_date(F.col("DateKey").cast("string"), "yyyyMMdd")
     fact = storage.read_parts(spark, root, tables["fact_sales"]).withColumn("OrderDate", day)
-    for report, dims in REPORTS.items():
-        rows = report(fact, *[storage.read_parts(spark, root, tables[d]) for d in dims])
+
+    def write(report: Callable[..., DataFrame]) -> None:
+        rows = report(fact, *[storage.read_parts(spark, root, tables[d]) for d in REPORTS[report]])
         rows.coalesce(1).write.parquet(storage.build_path(root, build, report.__name__))  # a report is small
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:  # one report alone leaves most task slots idle
+        list(pool.map(write, REPORTS))
     return {name: [storage.part_name(build, name)] for name in NAMES}
 
 
