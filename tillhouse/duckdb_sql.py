@@ -285,6 +285,43 @@ WHERE OrderAmount IS NOT NULL AND DiscountAmount IS NOT NULL AND ShippingCost IS
 GROUP BY Category"""
 
 
+RECOMMEND_PRODUCTS_SQL = MODEL_CTE + """,
+sold AS (SELECT * FROM fact WHERE Quantity > 0),
+baskets AS (SELECT DISTINCT OrderID, ProductID FROM sold WHERE OrderID <> ''),
+sizes AS (SELECT ProductID, count(*) AS orders FROM baskets GROUP BY ProductID),
+together AS (SELECT a.ProductID AS has, b.ProductID AS other, count(*) AS n
+             FROM baskets a JOIN baskets b ON a.OrderID = b.OrderID AND a.ProductID <> b.ProductID GROUP BY ALL),
+alike AS (SELECT has, other, t.n / sqrt(CAST(a.orders AS DOUBLE) * b.orders) AS s
+            FROM together t JOIN sizes a ON a.ProductID = t.has JOIN sizes b ON b.ProductID = t.other),
+bought AS (SELECT DISTINCT CustomerID, ProductID FROM sold),
+scored AS (SELECT CustomerID, other AS ProductID, round(sum(s), 6) AS score
+           FROM bought JOIN alike ON has = ProductID GROUP BY CustomerID, other),
+offered AS (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY score DESC, ProductID) AS product_rank
+            FROM scored ANTI JOIN bought USING (CustomerID, ProductID) WHERE score > 0)
+SELECT CustomerID, CAST(product_rank AS INTEGER) AS product_rank, ProductID, score FROM offered WHERE product_rank <= 10"""
+
+KPI_LOYALTY_SWITCH_EFFECT_SQL = MODEL_CTE + """,
+switches AS (
+  SELECT CustomerID, LoyalityProgramID, min(OrderDate) AS switched
+  FROM fact JOIN (SELECT CustomerID, min(OrderDate) AS joined FROM fact GROUP BY CustomerID) USING (CustomerID)
+  WHERE LoyalityProgramID IS NOT NULL GROUP BY CustomerID, LoyalityProgramID
+  HAVING min(OrderDate) > min(joined)
+     AND min(OrderDate) - 365 >= (SELECT min(FullDate) FROM dim_date) AND min(OrderDate) + 365 <= (SELECT max(FullDate) FROM dim_date)),
+sales AS (
+  SELECT s.*, OrderID, TotalAmount, OrderDate BETWEEN switched - 365 AND switched - 1 AS early,
+         OrderDate BETWEEN switched + 1 AND switched + 365 AS late
+  FROM switches s JOIN fact f ON f.CustomerID = s.CustomerID),
+sums AS (
+  SELECT LoyalityProgramID, count(DISTINCT CustomerID) AS customers,
+         CAST(coalesce(sum(TotalAmount) FILTER (early), 0) AS DECIMAL(28,2)) AS revenue_before,
+         CAST(coalesce(sum(TotalAmount) FILTER (late), 0) AS DECIMAL(28,2)) AS revenue_after,
+         count(DISTINCT OrderID) FILTER (early) AS orders_before, count(DISTINCT OrderID) FILTER (late) AS orders_after
+  FROM sales GROUP BY LoyalityProgramID)
+SELECT LoyalityProgramID, TierLevel, customers, revenue_before, revenue_after, orders_before, orders_after,
+       CAST(revenue_after - revenue_before AS DOUBLE) / nullif(CAST(revenue_before AS DOUBLE), 0) AS revenue_change
+FROM sums LEFT JOIN dim_loyalty_program USING (LoyalityProgramID)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries SQL states exactly."""
     return {
@@ -310,4 +347,6 @@ def oracle_queries() -> dict[str, str]:
         "kpi_mom": KPI_MOM_SQL,
         "kpi_yoy": KPI_YOY_SQL,
         "kpi_shipping_impact": KPI_SHIPPING_IMPACT_SQL,
+        "recommend_products": RECOMMEND_PRODUCTS_SQL,
+        "kpi_loyalty_switch_effect": KPI_LOYALTY_SWITCH_EFFECT_SQL,
     }

@@ -353,6 +353,16 @@ def kpi_products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.products_bought_together(fact)
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    _, fact = _model(spark, folder)
+    return baskets.recommend_products(fact, baskets.products_bought_together(fact))
+
+
+def kpi_loyalty_switch_effect(spark: SparkSession, folder: str) -> DataFrame:
+    staged, fact = _model(spark, folder)
+    return customers.loyalty_switch_effect(fact, dimensions.dim_loyalty_program(staged), dimensions.dim_date(staged))
+
+
 def sales_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return quality.amount_mismatches(open_load(spark, folder).staged)
 

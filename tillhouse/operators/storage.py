@@ -77,14 +77,14 @@ def access_order() -> Column:
     return _turns(date, *[F.pmod(F.xxhash64(c), F.lit(cells)).cast("int") for c in ID_BLOOM_COLUMNS])
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
+def write_fact(fact: DataFrame, path: str, files: int | None = None) -> None:
     """Write the fact partitioned by Year, laid out for reads by date, store, customer or product.
 
-    Ranges go down to single lines, so a day, store or customer that holds most of the sales is spread over several tasks and files.
+    ``files`` sets the number of files for rows of a single year.  Ranges go down to single lines, so a day, store or customer that holds most of the sales is spread over several tasks and files.
     """
     order = ["Year", access_order(), "DateKey", "SalesID"]
     writer = (
-        fact.repartitionByRange(*order)
+        fact.repartitionByRange(*([files] if files else []), *order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy("Year")
@@ -94,12 +94,13 @@ def write_fact(fact: DataFrame, path: str) -> None:
     writer.parquet(path)
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, list[str]]) -> None:
+def publish(spark: SparkSession, root: str, tables: dict[str, list[str]], after: int | None = None) -> None:
     """Make these folders (paths under ``root``) the tables that readers use, all at once.
 
-    Each publication has the next number.  Of two loads that publish at the same time, the second one fails.
+    Each publication has the next number.  ``after`` is the number of the publication that the tables were made from: if another one
+    has followed it since, this one fails, as it would undo that change.
     """
-    version = _latest(spark, root)[0] + 1
+    version = (_latest(spark, root)[0] if after is None else after) + 1
     row = spark.createDataFrame([(version, tables)], _PUBLICATION)
     row.coalesce(1).write.json(f"{root.rstrip('/')}/{PUBLISHED}/{version:09d}")
 
@@ -114,12 +115,31 @@ def _latest(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
     return (found.version, found.tables) if found else (0, {})
 
 
-def published_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """The folders of each table in use."""
-    tables = _latest(spark, root)[1]
+def publication(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
+    """The number of the latest publication and the folders of each table in use."""
+    version, tables = _latest(spark, root)
     if not tables:
         raise FileNotFoundError(f"No published warehouse under {root}")
-    return tables
+    return version, tables
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The folders of each table in use."""
+    return publication(spark, root)[1]
+
+
+def unused_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``(folder, files, bytes)`` of the table folders under ``root`` that the latest publication doesn't list.
+
+    They hold replaced tables and those of loads that stopped or still run.  Nothing here deletes them: do that when no load runs and
+    no reader is left that began before the latest publication.
+    """
+    root = root.rstrip("/")
+    used = spark.createDataFrame([(p,) for parts in published_tables(spark, root).values() for p in parts], "folder string")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/{BUILDS}").select("path", "length")
+    folder = F.concat(F.lit(f"{BUILDS}/"), F.array_join(F.slice(F.split(F.element_at(F.split("path", f"/{BUILDS}/"), -1), "/"), 1, 2), "/"))
+    sizes = files.groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    return sizes.join(used, "folder", "left_anti")
 
 
 def read_parts(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:

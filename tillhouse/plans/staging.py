@@ -9,6 +9,8 @@ per line, inside generated code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from tillhouse import schema
 from tillhouse.functions.dates import parse_dates as add_parsed_dates
 from tillhouse.functions.dates import parse_day_first
 from tillhouse.functions.numbers import clean_numbers
-from tillhouse.functions.text import is_blank, rtrim_spaces
+from tillhouse.functions.text import is_blank, rtrim_spaces, unicode_trim
 
 STAGED_PREFIX = "_s_"
 OUT_PREFIX = "_o_"
@@ -38,12 +40,12 @@ def staged_text(col: Column, name: str) -> Column:
     return rtrim_spaces(text) if name in schema.ID_COLUMNS else text
 
 
-def assess(rows: DataFrame) -> DataFrame:
+def assess(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Extract lines with their staged values and reasons.
 
     Output: the 40 raw text columns, the 40 staged columns prefixed ``_s_``,
     ``load_ok`` (no load reason), ``load_reasons`` and ``fact_reasons``
-    (ascending arrays of codes).
+    (ascending arrays of codes), and the further columns named in ``keep``.
 
     The work is split into chained projections (cleaned texts, then parsed
     values, then reasons) so each expensive step runs once per value.
@@ -59,7 +61,7 @@ def assess(rows: DataFrame) -> DataFrame:
         else:
             value = staged_text(F.col(c), c)
         staged.append(value.alias(STAGED_PREFIX + c))
-    typed = cleaned.select(*schema.EXTRACT_COLUMNS, *[F.col(OUT_PREFIX + c) for c in n], *staged)
+    typed = cleaned.select(*schema.EXTRACT_COLUMNS, *[F.col(OUT_PREFIX + c) for c in n], *staged, *keep)
 
     ragged = F.greatest(*[F.col(c).isNull() for c in schema.EXTRACT_COLUMNS])
     too_long = {c: F.length(staged_text(F.col(c), c)) > limit for c, limit in schema.TEXT_LIMITS.items()}
@@ -78,16 +80,17 @@ def assess(rows: DataFrame) -> DataFrame:
         load_ok.alias("load_ok"),
         F.array_sort(F.array_compact(F.array(*load))).alias("load_reasons"),
         F.array_sort(F.array_compact(F.array(*fact))).alias("fact_reasons"),
+        *keep,
     )
 
 
-def _staged_columns() -> list[Column]:
+def staged_columns() -> list[Column]:
     return [F.col(STAGED_PREFIX + c).alias(c) for c in schema.EXTRACT_COLUMNS]
 
 
 def stage_sales(rows: DataFrame) -> DataFrame:
     """The typed staging table: every line without a load reason, repeats kept."""
-    return assess(rows).where("load_ok").select(*_staged_columns())
+    return assess(rows).where("load_ok").select(*staged_columns())
 
 
 def sales_rejects(rows: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def clean_lines(rows: DataFrame) -> DataFrame:
     """
     reasons = F.array_sort(F.array_union(F.col("load_reasons"), F.col("fact_reasons")))
     rejected = F.when(F.size(reasons) > 0, F.struct(*schema.EXTRACT_COLUMNS, reasons.alias("reasons")))
-    return assess(rows).select(*_staged_columns(), F.col("load_ok").alias("staged"), rejected.alias("rejected"))
+    return assess(rows).select(*staged_columns(), F.col("load_ok").alias("staged"), rejected.alias("rejected"))
 
 
 def staged_lines(cleaned: DataFrame) -> DataFrame:
@@ -252,24 +255,25 @@ def column_quality_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def key_variants(staged: DataFrame) -> DataFrame:
-    """IDs that differ only in case or surrounding white space, per ID column.
+def id_spellings(staged: DataFrame) -> DataFrame:
+    """The distinct values of each ID column, how many rows hold them, and the text that IDs of one entity share (``normalised``).
 
-    Lines are first reduced to distinct (column, value) with counts, so a busy
+    Lines are reduced to distinct (column, value) with counts on each task, so a busy
     store or the walk-in account adds one row per task, not one per sale.
     """
-    from tillhouse.functions.text import unicode_trim
-
-    ids = ["StoreID", "CustomerID", "ProductID", "LoyalityProgramID"]
-    values = (
-        _unpivot_text(staged, ids)
+    return (
+        _unpivot_text(staged, schema.REFERENCE_COLUMNS)
         .groupBy("column_name", "raw")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("normalised", F.lower(unicode_trim(F.col("raw"))))
         .where(F.col("normalised") != "")
     )
+
+
+def key_variants(staged: DataFrame) -> DataFrame:
+    """IDs that differ only in case or surrounding white space, per ID column."""
     return (
-        values.groupBy("column_name", "normalised")
+        id_spellings(staged).groupBy("column_name", "normalised")
         .agg(F.array_sort(F.collect_list("raw")).alias("variants"), F.sum("n").alias("rows"))
         .where(F.size("variants") >= 2)
         .select("column_name", "normalised", "variants", F.col("rows").cast("long"))

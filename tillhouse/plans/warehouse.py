@@ -74,6 +74,18 @@ def _build(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
         return storage.build_path(root, build_id, t)
 
     staged, rejects = _stage(rows, path)
+    fact = write_model(staged, path)
+    metrics = quality.validation_metrics(staged, fact)
+    counts = {r.metric: r.value for r in metrics.collect()}
+    log.info("build %s: %s", build_id, counts)
+    names = staged.select("SourceFile").unionByName(rejects.select("SourceFile")).distinct()
+    storage.write_table(names.withColumnRenamed("SourceFile", "file_name"), path("loaded_files"))
+    storage.publish(spark, root, {t: [storage.part_name(build_id, t)] for t in TABLES})
+    return spark.createDataFrame(list(counts.items()), "metric string, value bigint")
+
+
+def write_model(staged: DataFrame, path: Callable[[str], str]) -> DataFrame:
+    """Writes calendar, dimensions and fact from stored staging and checks their keys and nulls; returns the fact."""
     dim_date = storage.write_table(dimensions.dim_date(staged), path("dim_date"))
     loyalty = dimensions.dim_loyalty_program(staged)
     loyalty_t = storage.write_table(loyalty, path("dim_loyalty_program"))
@@ -89,16 +101,9 @@ def _build(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
         written = storage.write_table(state, path(state_name(name)))
         dims[name] = storage.write_table(written.select(key, *attrs), path(name))
     storage.write_fact(facts.fact_sales(staged), path("fact_sales"))
-    fact = spark.read.parquet(path("fact_sales"))
-    built = quality.Warehouse(dim_date, loyalty_t, dims["dim_customer"], dims["dim_product"], dims["dim_store"], fact)
-    quality.require_clean(built)
-    metrics = quality.validation_metrics(staged, fact)
-    counts = {r.metric: r.value for r in metrics.collect()}
-    log.info("build %s: %s", build_id, counts)
-    names = staged.select("SourceFile").unionByName(rejects.select("SourceFile")).distinct()
-    storage.write_table(names.withColumnRenamed("SourceFile", "file_name"), path("loaded_files"))
-    storage.publish(spark, root, {t: [storage.part_name(build_id, t)] for t in TABLES})
-    return spark.createDataFrame(list(counts.items()), "metric string, value bigint")
+    fact = staged.sparkSession.read.parquet(path("fact_sales"))
+    quality.require_clean(quality.Warehouse(dim_date, loyalty_t, dims["dim_customer"], dims["dim_product"], dims["dim_store"], fact))
+    return fact
 
 
 def rerun_warehouse(spark: SparkSession, listing: DataFrame, raw: DataFrame, root: str) -> DataFrame:
@@ -150,8 +155,10 @@ def add_lines(
     def path(table: str) -> str:
         return storage.build_path(root, build_id, table)
 
+    version, tables = storage.publication(spark, root)
+
     def published(table: str) -> DataFrame:
-        return storage.read_table(spark, root, table)
+        return storage.read_parts(spark, root, tables[table])
 
     staged, rejects = _stage(rows, path)
 
@@ -170,8 +177,7 @@ def add_lines(
         state = storage.write_table(upsert_dimension(published(state_name(name)), staged, name), path(state_name(name)))
         dims[name] = storage.write_table(state.select(key, *attrs), path(name))
 
-    tables = storage.published_tables(spark, root)
-    parts = {t: [storage.part_name(build_id, t)] for t in TABLES if t != "fact_sales"}
+    parts = tables | {t: [storage.part_name(build_id, t)] for t in TABLES}
     for table in ("stage_sales", "sales_rejects", "dim_date", "loaded_files"):
         parts[table] = tables[table] + parts[table]
     parts["fact_sales"] = tables["fact_sales"]
@@ -183,7 +189,7 @@ def add_lines(
         parts["fact_sales"] = [*tables["fact_sales"], storage.part_name(build_id, "fact_sales")]
     all_days = known_days.unionByName(days)
     quality.require_clean(quality.Warehouse(all_days, programs, dims["dim_customer"], dims["dim_product"], dims["dim_store"], new_fact))
-    storage.publish(spark, root, parts | dashboard.renewed(spark, root, build_id, parts))
+    storage.publish(spark, root, parts | dashboard.renewed(spark, root, build_id, parts), version)
     return staged, rejects
 
 

@@ -52,6 +52,8 @@ DATE_COLUMNS = ["OrderDate", "StoreOpeningDate", "DOB"]
 
 # Identifier columns: trailing spaces are removed when staged.
 ID_COLUMNS = ["OrderID", "StoreID", "CustomerID", "ProductID", "LoyalityProgramID"]
+# Those that name a row of a dimension.
+REFERENCE_COLUMNS = ["StoreID", "CustomerID", "ProductID", "LoyalityProgramID"]
 
 TEXT_COLUMNS = [c for c in EXTRACT_COLUMNS if c not in NUMERIC_COLUMNS and c not in DATE_COLUMNS]
 
@@ -99,6 +101,8 @@ CUSTOMER_ATTRIBUTES = [
     "FirstName", "LastName", "Gender", "DOB", "Email", "CustomerAddress", "CustomerCity",
     "CustomerState", "CustomerZipCode", "CustomerCountry", "LoyalityProgramID",
 ]
+# What identifies a customer as a person.
+PERSONAL_COLUMNS = [c for c in CUSTOMER_ATTRIBUTES if c != "LoyalityProgramID"]
 PRODUCT_ATTRIBUTES = ["ProductName", "Category", "Brand", "UnitPrice"]
 LOYALTY_COLUMNS = ["LoyalityProgramID", "ProgramName", "TierLevel", "PointsMultiplier", "AnnualFee"]
 
