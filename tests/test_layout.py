@@ -33,3 +33,13 @@ def test_reads_by_date_store_customer_or_product_skip_row_groups(spark, tmp_path
     assert stored.count() == n and stored.agg(F.count_distinct("SalesID")).first()[0] == n
     for where in ("DateKey between 20240301 and 20240307", "StoreID = 'S7'", "CustomerID = 'C77'", "ProductID = 'P7'"):
         assert 0 < _rows_read(stored.where(where)) < 0.75 * n, where
+
+
+def test_many_fact_folders_are_read_in_one_scan(spark, tmp_path):
+    parts = [f"builds/b/fact_sales/delivery={n}" for n in range(3)]
+    for n, part in enumerate(parts):
+        spark.range(2).selectExpr("id SalesID", f"2020 + id + {n} Year").write.partitionBy("Year").parquet(f"{tmp_path}/{part}")
+    rows = storage.read_parts(spark, str(tmp_path), parts)
+    assert sorted(map(tuple, rows.collect())) == [(0, 2020), (0, 2021), (0, 2022), (1, 2021), (1, 2022), (1, 2023)]
+    assert "Union" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert {r[0] for r in rows.select(storage.part_of(F.col("_metadata.file_path"))).collect()} == set(parts)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +12,19 @@ from tillhouse.operators import storage
 from tillhouse.plans.kpis import revenue
 
 SMALL_FILE = 64 << 20  # bytes
+AT_ONCE = 12  # years written side by side
 
 
 def fact_files(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:
     """One row per file of these fact folders that holds rows: ``(part, Year, size, rows, revenue)``."""
-    per_part = [
-        storage.read_parts(spark, root, [part])
-        .select("Year", "TotalAmount", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
-        .groupBy(F.lit(part).alias("part"), "Year", "path", "size")
+    path = F.col("_metadata.file_path")
+    return (
+        storage.read_parts(spark, root, parts)
+        .select("Year", "TotalAmount", path.alias("path"), F.col("_metadata.file_size").alias("size"))
+        .groupBy("Year", "path", "size")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("TotalAmount").alias("revenue"))
-        for part in parts
-    ]
-    return reduce(DataFrame.unionByName, per_part)
+        .select(storage.part_of(F.col("path")).alias("part"), "Year", "size", "rows", "revenue")
+    )
 
 
 def _to_merge(files: DataFrame, small: int) -> tuple[list[str], dict[int, int]]:
@@ -30,13 +32,16 @@ def _to_merge(files: DataFrame, small: int) -> tuple[list[str], dict[int, int]]:
     per_year = (
         files.groupBy("part", "Year").agg(F.count_if(F.col("size") < small).alias("small"), F.sum("size").alias("bytes")).collect()
     )  # a row for each folder and year
-    surplus = {y for y in {r.Year for r in per_year} if sum(r.small for r in per_year if r.Year == y) > 1}
-    parts = sorted({r.part for r in per_year if r.small and r.Year in surplus})
+    small_files = Counter()
+    for r in per_year:
+        small_files[r.Year] += r.small
+    surplus = {year for year, n in small_files.items() if n > 1}
+    parts = {r.part for r in per_year if r.small and r.Year in surplus}
     sizes: dict[int, int] = {}
     for r in per_year:
         if r.part in parts:
             sizes[r.Year] = sizes.get(r.Year, 0) + r.bytes
-    return parts, sizes
+    return sorted(parts), sizes
 
 
 def merge_fact_files(spark: SparkSession, root: str, small: int = SMALL_FILE) -> DataFrame:
@@ -57,11 +62,16 @@ def merge_fact_files(spark: SparkSession, root: str, small: int = SMALL_FILE) ->
         if not merged:
             break
         rows = storage.read_parts(spark, root, merged)
-        parts = [p for p in parts if p not in merged]
-        for year, size in sorted(sizes.items()):
-            name = f"fact_sales_{turn}_{year}"
-            storage.write_fact(rows.where(F.col("Year") == year), storage.build_path(root, build, name), max(1, size // (2 * small)))
-            parts.append(storage.part_name(build, name))
+        names = {year: f"fact_sales_{turn}_{year}" for year in sorted(sizes)}
+
+        def write(year: int) -> None:
+            path = storage.build_path(root, build, names[year])
+            storage.write_fact(rows.where(F.col("Year") == year), path, max(1, sizes[year] // (2 * small)))
+
+        with ThreadPoolExecutor(AT_ONCE) as pool:  # a year that fills one file is the work of one task
+            list(pool.map(write, names))
+        replaced = set(merged)
+        parts = [p for p in parts if p not in replaced] + [storage.part_name(build, name) for name in names.values()]
         turn += 1
     if turn:
         storage.publish(spark, root, tables | {"fact_sales": parts}, version)
