@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from tillhouse import schema
 from tillhouse.functions import clean_number, parse_day_first
 from tillhouse.functions.numbers import clean_numbers
+from tillhouse.plans import staging
 
 MONEY = [
     ("$1,234.50", Decimal("1234.50"), False), ("(12)", Decimal("-12.00"), False),
@@ -75,3 +77,10 @@ def test_formatted_dates_round_trip(spark, day, fmt):
     text = day.strftime(fmt)
     got = spark.createDataFrame([(text,)], "s string").select(parse_day_first(F.col("s")).alias("d")).first().d
     assert got == day
+
+
+def test_text_limits_count_characters_not_bytes(spark):
+    rows = spark.createDataFrame([("é" * 20,), ("é" * 21,)], "t string").select(*[F.col("t").alias(c) for c in schema.EXTRACT_COLUMNS])
+    fits, long = staging.assess(rows).orderBy("OrderID").select("load_ok", "load_reasons", "fact_reasons").collect()
+    assert fits == (True, [], ["no_order_date"])
+    assert long == (False, ["too_long:CustomerZipCode", "too_long:Gender", "too_long:StoreZipCode"], ["no_order_date"])
