@@ -1,6 +1,8 @@
 """Reports over small made-up facts, with the expected rows written out."""
 
 import datetime
+import math
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -43,6 +45,29 @@ def test_baskets(spark):
     assert [tuple(r) for r in baskets.products_bought_together(fact).collect()] == [("P", "Q", 1, 2, 1, 1.0)]
 
 
+def test_recommendations_equal_plain_sums(spark):
+    draw = random.Random(5)
+    day = "2024-01-01"
+    lines = [(day, f"O{draw.randrange(60)}", f"C{draw.randrange(12)}", f"P{min(draw.randrange(30), draw.randrange(30))}", draw.choice([1, 1, 2, -1]), "1")
+             for _ in range(220)]
+    fact = _fact(spark, *lines)
+    pairs = baskets.products_bought_together(fact)
+    similar = {}
+    for r in pairs.collect():
+        similar[r.product_a, r.product_b] = similar[r.product_b, r.product_a] = r.orders_together / math.sqrt(r.orders_a * r.orders_b)
+    expected = set()
+    for customer in {c for _, _, c, _, q, _ in lines if q > 0}:
+        has = {p for _, _, c, p, q, _ in lines if c == customer and q > 0}
+        scores = {p: round(math.fsum(similar.get((p, h), 0) for h in has), 6) for p in {p for p, _ in similar} - has}
+        best = sorted((-s, p) for p, s in scores.items() if s > 0)[:4]
+        expected |= {(customer, i, p, -s) for i, (s, p) in enumerate(best, 1)}
+    for block_rows in (baskets.BLOCK_ROWS, 50):  # in one block of products, and in several
+        offers = baskets.recommend_products(fact, pairs, n=4, block_rows=block_rows)
+        assert {tuple(r) for r in offers.collect()} == expected
+        # No customer's scores are added up from one row for each pair of a purchase and a similar product.
+        assert "FlatMapCoGroupsInArrow" in offers._jdf.queryExecution().executedPlan().toString()
+
+
 def test_double_counts(spark):
     day = "2014-01-01"
     primary = _fact(spark, (day, "O1", "A", "P", 1, "1"), (day, "O1", "A", "P", 1, "2"), (day, "", "A", "P", 1, "1"), (day, "O2", "A", "P", 1, "1"))
