@@ -84,3 +84,17 @@ def test_text_limits_count_characters_not_bytes(spark):
     fits, long = staging.assess(rows).orderBy("OrderID").select("load_ok", "load_reasons", "fact_reasons").collect()
     assert fits == (True, [], ["no_order_date"])
     assert long == (False, ["too_long:CustomerZipCode", "too_long:Gender", "too_long:StoreZipCode"], ["no_order_date"])
+
+
+def test_cleaning_is_compiled(spark, tmp_path):
+    # The JVM only ever interprets methods of more than 8000 bytes of code.
+    spark.range(1).select(*[F.lit("1").alias(c) for c in schema.EXTRACT_COLUMNS]).write.parquet(f"{tmp_path}/lines")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = staging.clean_lines(spark.read.parquet(f"{tmp_path}/lines"))._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    assert stages.size() and max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
