@@ -68,6 +68,13 @@ def test_recommendations_equal_plain_sums(spark):
         assert "FlatMapCoGroupsInArrow" in offers._jdf.queryExecution().executedPlan().toString()
 
 
+def test_segments_sum_up_customers_once(spark):
+    fact = _fact(spark, *[("2024-01-01", f"O{i}", f"C{i % 9}", "P", 1, str(i * i)) for i in range(40)])
+    segments = customers.customer_segments_kmeans(fact)
+    assert "max(OrderDate" not in segments._jdf.queryExecution().executedPlan().toString()
+    assert {r.segment for r in segments.collect()} == {1, 2, 3, 4}
+
+
 def test_double_counts(spark):
     day = "2014-01-01"
     primary = _fact(spark, (day, "O1", "A", "P", 1, "1"), (day, "O1", "A", "P", 1, "2"), (day, "", "A", "P", 1, "1"), (day, "O2", "A", "P", 1, "1"))
