@@ -47,6 +47,12 @@ def test_repeated_lines(rows):
     assert (found.OrderID, found.copies, found.files, found.file_list) == ("O1", 3, 2, ["a.csv", "b.csv"])
 
 
+def test_only_lines_that_may_be_repeated_are_compared_as_text(rows):
+    once, others = staging.split_repeats(rows)
+    assert (once.count(), others.count()) == (7, 3)
+    assert "BroadcastHashJoin" in staging.duplicate_sales_rows(rows)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rejected_lines(rows):
     reasons = {r.OrderID[:2]: r.reasons for r in staging.sales_rejects(rows).collect()}
     assert reasons == {"O4": ["no_order_date"], "O5": ["blank_customer"], "O6": ["out_of_range:Quantity"], "xx": ["too_long:OrderID"], "O7": ["ragged"]}
