@@ -53,6 +53,16 @@ def test_only_lines_that_may_be_repeated_are_compared_as_text(rows):
     assert "BroadcastHashJoin" in staging.duplicate_sales_rows(rows)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_columns_are_profiled_in_one_scan(spark, rows, tmp_path):
+    rows.write.parquet(str(tmp_path / "lines"))
+    profile = staging.column_quality_profile(spark.read.parquet(str(tmp_path / "lines")))
+    assert profile._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    found = {r.column_name: tuple(r)[1:] for r in profile.collect()}
+    assert len(found) == 39 and found["Quantity"] == (0, 0, 1, 1, 0, 2) and found["OrderDate"] == (0, 0, 1, 0, 0, 4)
+    assert found["OrderID"] == (0, 0, 0, 0, 1, 8) and found["AnnualFee"] == (1, 9, 0, 0, 0, 1) and found["CustomerID"] == (0, 1, 0, 0, 0, 2)
+    assert {tuple(r)[1:] for r in staging.column_quality_profile(rows.limit(0)).collect()} == {(0, 0, 0, 0, 0, 0)}
+
+
 def test_rejected_lines(rows):
     reasons = {r.OrderID[:2]: r.reasons for r in staging.sales_rejects(rows).collect()}
     assert reasons == {"O4": ["no_order_date"], "O5": ["blank_customer"], "O6": ["out_of_range:Quantity"], "xx": ["too_long:OrderID"], "O7": ["ragged"]}
