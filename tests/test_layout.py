@@ -35,6 +35,12 @@ def test_reads_by_date_store_customer_or_product_skip_row_groups(spark, tmp_path
         assert 0 < _rows_read(stored.where(where)) < 0.75 * n, where
 
 
+def test_rows_are_sorted_by_stored_values(spark):
+    fact = spark.createDataFrame([(20240101, 1, 2024, "S", "C", "P")], "DateKey int, SalesID long, Year int, StoreID string, CustomerID string, ProductID string")
+    sort = storage._laid_out(fact, None)._jdf.queryExecution().optimizedPlan().toString().split("Sort [")[1].split("\n")[0]
+    assert "DateKey" in sort and "xxhash64" not in sort
+
+
 def test_many_fact_folders_are_read_in_one_scan(spark, tmp_path):
     parts = [f"builds/b/fact_sales/delivery={n}" for n in range(3)]
     for n, part in enumerate(parts):
